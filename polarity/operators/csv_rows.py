@@ -111,7 +111,7 @@ def parse_rejects(kept_lines: DataFrame) -> DataFrame:
 # One CSV field after a leading comma: a quoted field ("" stands for one quote,
 # commas are text) or an unquoted field that does not start with a quote. The
 # lookahead makes every field end at a comma or at the end of the line.
-_QUOTED_FIELD = r'\G,("(?:[^"]|"")*"|(?!")[^,]*)(?=,|\z)'
+_QUOTED_FIELD = r'\G,("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)(?=,|\z)'
 
 
 def quoted_fields(value: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarity.operators.csv_rows import drop_header, parse_labeled_rows, parse_rejects
-from polarity.operators.splits import train_test_split
+from polarity.operators.splits import train_test_split as split_by_key
 from polarity.sources.tables import read_post_lines
 
 BIGRAM_SEED = "11"
@@ -33,9 +33,45 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_rows(spark: SparkSession, data_dir: str, seed: str = BIGRAM_SEED,
                fraction: float = BIGRAM_TRAIN_FRACTION) -> DataFrame:
     """Parsed rows with ``is_train`` from the seeded key hash."""
-    return train_test_split(parsed_rows(spark, data_dir), seed=seed, fraction=fraction)
+    return split_by_key(parsed_rows(spark, data_dir), seed=seed, fraction=fraction)
 
 
 def label_counts(rows: DataFrame) -> DataFrame:
     """Rows per label."""
     return rows.groupBy("label").agg(F.count("*").alias("n"))
+
+
+def drop_header_lines(spark: SparkSession, data_dir: str, drop: bool = True) -> DataFrame:
+    """Lines without carriage returns and, by default, without header lines."""
+    return kept_lines(spark, data_dir, drop=drop)
+
+
+def parse_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted rows of the quoting-aware parser."""
+    from polarity.operators.csv_rows import parse_quoted_rows
+    return parse_quoted_rows(kept_lines(spark, data_dir))
+
+
+def label_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed rows with their label's display name."""
+    from polarity.operators.csv_rows import label_name
+    return parsed_rows(spark, data_dir).select(
+        "file_name", "line_no", "label", label_name(F.col("label")).alias("label_name"))
+
+
+def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed rows numbered from 0 by file_name, then line_no."""
+    from polarity.operators.indexing import row_index as _row_index
+    return _row_index(parsed_rows(spark, data_dir))
+
+
+def train_test_split(spark: SparkSession, data_dir: str, seed: str = BIGRAM_SEED,
+                     fraction: float = BIGRAM_TRAIN_FRACTION) -> DataFrame:
+    """Training or test side of every parsed row."""
+    return split_rows(spark, data_dir, seed, fraction).select("file_name", "line_no", "doc_key", "is_train")
+
+
+def corpus_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file counts of header, rejected, accepted, per-label and repeated lines."""
+    from polarity.operators.csv_rows import corpus_validation_report as _report
+    return _report(read_post_lines(spark, data_dir))
