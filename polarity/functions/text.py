@@ -64,3 +64,10 @@ def bigram_buckets(units: Column, num_features: int) -> Column:
 def byte_hex_tokens(content: Column) -> Column:
     """Every byte of a binary value as two upper-case hex digits, in order."""
     return F.regexp_extract_all(F.hex(content), F.lit(".."), 0)
+
+
+# Note for callers: Spark infers a ``size(array) > 0`` filter in front of
+# ``explode`` and pushes it below the projection that builds the array, which
+# evaluates an expensive array expression (such as ``utf16_units``) again. The
+# operators therefore use ``explode_outer`` followed by a not-null filter on
+# the element: the same rows, with the array built once.

@@ -1,8 +1,8 @@
 """Multinomial Naive Bayes over hashed features, with models stored as tables.
 
-Fitting is a pair of aggregations (per class, and per class and bucket) with
-map-side combine, so the shuffle is bounded by classes x buckets whatever the
-corpus size. The model is two tables:
+Fitting is one aggregation per class and bucket with map-side combine, so the
+shuffle is bounded by classes x buckets whatever the corpus size. The model
+is two tables:
 
 * classes: label, n_docs, log_prior = ln((N_c + l) / (N + K l))
 * weights: label, bucket, log_prob = ln((S_cj + l) / (T_c + V l)), one row for
@@ -30,25 +30,6 @@ MAX_PACKED_CELLS = 4_000_000
 MAX_CLASSES = 64
 
 
-def fit_hashed_nb(train: DataFrame, num_features: int, smoothing: float = 1.0,
-                  label_col: str = "label", buckets_col: str = "buckets",
-                  weight_col: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Fit the model tables from training rows.
-
-    ``train`` has one row per document with ``label`` and either an array of
-    bucket occurrences (``buckets_col``) or, when ``weight_col`` is given, is a
-    long table (label, bucket, weight) plus one row per document in
-    ``buckets_col=None`` form; see :func:`fit_weighted_nb` for that case.
-    Documents without any bucket still count toward the priors.
-    """
-    lam = float(smoothing)
-    docs = train.select(F.col(label_col).alias("label"), F.col(buckets_col).alias("buckets"))
-    class_docs = docs.groupBy("label").agg(F.count("*").alias("n_docs"))
-    sums = (docs.select("label", F.explode("buckets").alias("bucket"))
-            .groupBy("label", "bucket").agg(F.count("*").cast("double").alias("s")))
-    return _model_tables(class_docs, sums, num_features, lam)
-
-
 def fit_weighted_nb(docs: DataFrame, weights: DataFrame, num_features: int,
                     smoothing: float = 1.0) -> tuple[DataFrame, DataFrame]:
     """Fit from per-document weights (e.g. TF-IDF).
@@ -80,17 +61,6 @@ def _classes_table(class_docs: DataFrame, sums: DataFrame, num_features: int, la
             .select("label", F.col("n_docs").cast("bigint"), "log_prior", "log_unseen", "t"))
 
 
-def _model_tables(class_docs: DataFrame, sums: DataFrame, num_features: int,
-                  lam: float) -> tuple[DataFrame, DataFrame]:
-    classes = _classes_table(class_docs, sums, num_features, lam)
-    grid = classes.select("label", "t", F.explode(F.sequence(F.lit(0), F.lit(num_features - 1))).alias("bucket"))
-    weights = (grid.join(sums, ["label", "bucket"], "left")
-               .withColumn("log_prob", F.log((F.coalesce(F.col("s"), F.lit(0.0)) + lam)
-                                             / (F.col("t") + num_features * lam)))
-               .select("label", F.col("bucket").cast("int"), "log_prob"))
-    return classes.select("label", "n_docs", "log_prior"), weights
-
-
 def _lookup_sum(table: Column):
     return lambda acc, b: acc + F.element_at(table, b + 1)
 
@@ -249,41 +219,50 @@ def log_or_neg_inf(x: Column) -> Column:
     return F.when(x > 0, F.log(x)).otherwise(F.lit(-math.inf))
 
 
-def hashed_nb_stats(train: DataFrame, buckets_col: str = "buckets") -> tuple[DataFrame, DataFrame]:
-    """Sufficient statistics of a hashed Naive Bayes model.
+DOC_MARKER = -1
+
 
-    Returns (class_docs: label, n_docs) and (sums: label, bucket, s). Both are
-    aggregations with map-side combine; their size is bounded by classes x
-    buckets, not by the corpus.
+def hashed_nb_stats(train: DataFrame, buckets_col: str = "buckets") -> DataFrame:
+    """Sufficient statistics of a hashed Naive Bayes model in one aggregation.
+
+    Returns label, bucket, s: the occurrences of every bucket per class, plus
+    one row per class with bucket -1 whose s is the number of documents (each
+    document contributes one marker, so documents without buckets count).
+    Partial aggregation bounds the shuffle by classes x buckets.
     """
-    docs = train.select("label", F.col(buckets_col).alias("buckets"))
-    class_docs = docs.groupBy("label").agg(F.count("*").alias("n_docs"))
-    sums = (docs.select("label", F.explode("buckets").alias("bucket"))
+    marked = F.concat(F.array(F.lit(DOC_MARKER)), F.col(buckets_col))
+    return (train.select("label", F.explode_outer(marked).alias("bucket"))
             .groupBy("label", "bucket").agg(F.count("*").alias("s")))
-    return class_docs, sums
 
 
-def pack_from_stats(class_docs: DataFrame, sums: DataFrame, num_features: int,
-                    smoothings: list[float], feature_kind: str = "char_bigram") -> list[PackedModel]:
-    """Fit one packed model per smoothing value from shared statistics.
+def collect_stats(stats: DataFrame, group_cols: tuple[str, ...] = ()) -> dict:
+    """Fetch statistics grouped per class (and ``group_cols``); bounded by classes x buckets.
 
-    The statistics are bounded by classes x buckets (checked before they are
-    fetched), so the per-class arithmetic runs on the driver once for every
-    smoothing value, as a model fit does after its distributed aggregation.
+    Returns {(group values..., label): {bucket: s}}.
     """
-    cls_rows = sorted(class_docs.collect(), key=lambda r: r["label"])
-    PackedModel.check_size(len(cls_rows), num_features)
-    labels = [float(r["label"]) for r in cls_rows]
-    index = {lab: i for i, lab in enumerate(labels)}
-    per_class = (sums.groupBy("label")
-                 .agg(F.collect_list(F.struct("bucket", "s")).alias("cells"))
-                 .collect())
-    counts = [[0.0] * num_features for _ in labels]
-    for r in per_class:
-        row = counts[index[float(r["label"])]]
-        for cell in r["cells"]:
-            row[int(cell["bucket"])] += float(cell["s"])
-    n_docs = [int(r["n_docs"]) for r in cls_rows]
+    keys = [*group_cols, "label"]
+    rows = (stats.groupBy(*keys)
+            .agg(F.collect_list(F.struct("bucket", "s")).alias("cells"))
+            .collect())
+    if len(rows) > MAX_CLASSES * max(1, len({tuple(r[c] for c in group_cols) for r in rows})):
+        raise ValueError("too many classes to pack")
+    return {tuple(r[c] for c in keys): {int(c["bucket"]): float(c["s"]) for c in r["cells"]} for r in rows}
+
+
+def pack_models(stats: dict, num_features: int, smoothings: list[float],
+                feature_kind: str = "char_bigram", group: tuple = ()) -> list[PackedModel]:
+    """One packed model per smoothing value from collected statistics of one group."""
+    labels = sorted(k[-1] for k in stats if k[:-1] == group)
+    PackedModel.check_size(len(labels), num_features)
+    counts, n_docs = [], []
+    for lab in labels:
+        cells = stats[(*group, lab)]
+        n_docs.append(int(cells.get(DOC_MARKER, 0)))
+        row = [0.0] * num_features
+        for b, c in cells.items():
+            if b != DOC_MARKER:
+                row[b] += c
+        counts.append(row)
     n_all = float(sum(n_docs))
     k = len(labels)
     models = []
@@ -294,5 +273,6 @@ def pack_from_stats(class_docs: DataFrame, sums: DataFrame, num_features: int,
         for row in counts:
             denom = sum(row) + num_features * lam
             probs.append([math.log((c + lam) / denom) if (c + lam) > 0 else -math.inf for c in row])
-        models.append(PackedModel(labels, n_docs, priors, probs, num_features, lam, feature_kind))
+        models.append(PackedModel([float(x) for x in labels], n_docs, priors, probs, num_features, lam,
+                                  feature_kind))
     return models

@@ -31,7 +31,8 @@ def hashed_bigram_tf(rows: DataFrame, num_features: int = 1000,
                      key_cols: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Raw bigram counts per row and bucket; colliding bigrams add up."""
     exploded = (with_bigram_buckets(rows, num_features)
-                .select(*key_cols, F.explode("buckets").alias("bucket")))
+                .select(*key_cols, F.explode_outer("buckets").alias("bucket"))
+                .where(F.col("bucket").isNotNull()))
     return exploded.groupBy(*key_cols, "bucket").agg(F.count("*").alias("count"))
 
 
@@ -46,7 +47,8 @@ def hashed_word_tf(rows: DataFrame, num_features: int = WORD_BUCKETS,
                    key_cols: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Raw word counts per row in 2^20 hash buckets (hash32(word) mod 2^20)."""
     exploded = (with_word_buckets(rows, num_features)
-                .select(*key_cols, F.explode("word_buckets").alias("bucket")))
+                .select(*key_cols, F.explode_outer("word_buckets").alias("bucket"))
+                .where(F.col("bucket").isNotNull()))
     return exploded.groupBy(*key_cols, "bucket").agg(F.count("*").alias("count"))
 
 
@@ -84,7 +86,8 @@ def byte_terms(docs: DataFrame) -> DataFrame:
 
 def doc_term_counts(docs: DataFrame) -> DataFrame:
     """Exact byte histogram per document: path, label, term, n. Empty documents have no rows."""
-    exploded = byte_terms(docs).select("path", "label", F.explode("terms").alias("term"))
+    exploded = (byte_terms(docs).select("path", "label", F.explode_outer("terms").alias("term"))
+                .where(F.col("term").isNotNull()))
     return exploded.groupBy("path", "label", "term").agg(F.count("*").alias("n"))
 
 
@@ -103,7 +106,8 @@ def bucket_collisions(rows: DataFrame, num_features: int = 1000) -> DataFrame:
     single = F.array(F.struct(F.pmod(F.element_at("u", 1), F.lit(num_features)).alias("bucket"),
                               (F.lit(-1) - F.element_at("u", 1).cast("bigint")).alias("gram")))
     grams = F.when(n >= 2, pairs).when(n == 1, single)
-    exploded = units.select(F.explode(grams).alias("g")).select("g.bucket", "g.gram")
+    exploded = (units.select(F.explode_outer(grams).alias("g")).where(F.col("g").isNotNull())
+                .select("g.bucket", "g.gram"))
     per_gram = exploded.groupBy("bucket", "gram").agg(F.count("*").alias("n"))
     return (per_gram.groupBy("bucket")
             .agg(F.count("*").alias("n_bigrams"), F.sum("n").alias("n_occurrences"))

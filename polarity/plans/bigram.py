@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from polarity.functions.text import bigram_buckets, utf16_units
-from polarity.operators.bayes import PackedModel, hashed_nb_stats, pack_from_stats
+from polarity.operators.bayes import DOC_MARKER, PackedModel, collect_stats, hashed_nb_stats, pack_models
 from polarity.operators.csv_rows import label_name
 from polarity.operators.features import bucket_collisions as _bucket_collisions
 from polarity.operators.features import hashed_bigram_tf as _hashed_bigram_tf
@@ -34,9 +34,8 @@ PREVIEW_ROWS = 10
 def fit_bigram_models(train: DataFrame, num_features: int = NUM_BUCKETS,
                       smoothings: tuple[float, ...] = (SMOOTHING,)) -> list[PackedModel]:
     """Fit one bigram model per smoothing value from one pass over the training rows."""
-    featured = with_bigram_buckets(train, num_features)
-    class_docs, sums = hashed_nb_stats(featured)
-    return pack_from_stats(class_docs, sums, num_features, list(smoothings))
+    stats = collect_stats(hashed_nb_stats(with_bigram_buckets(train, num_features)))
+    return pack_models(stats, num_features, list(smoothings))
 
 
 def bigram_model(spark: SparkSession, data_dir: str, num_features: int = NUM_BUCKETS,
@@ -207,14 +206,21 @@ def feature_width_sweep(spark: SparkSession, data_dir: str,
     """
     rows = split_rows(spark, data_dir)
     train = rows.where(F.col("is_train")).withColumn("_units", utf16_units(F.col("text")))
-    raw = train.withColumn("buckets", bigram_buckets(F.col("_units"), 1 << 30))
-    class_docs, raw_sums = hashed_nb_stats(raw)
+    raw = hashed_nb_stats(train.withColumn("buckets", bigram_buckets(F.col("_units"), 1 << 30)))
+    # Fold the unreduced hashes into every width in one aggregation; the
+    # document markers (-1) stay as they are.
+    folded = (raw.select("label", "s", F.explode(F.array(*[
+        F.struct(F.lit(int(w)).alias("width"),
+                 F.when(F.col("bucket") == DOC_MARKER, F.lit(DOC_MARKER))
+                 .otherwise(F.pmod(F.col("bucket"), F.lit(int(w)))).alias("bucket"))
+        for w in widths])).alias("wb"))
+        .groupBy("label", F.col("wb.width").alias("width"), F.col("wb.bucket").alias("bucket"))
+        .agg(F.sum("s").alias("s")))
+    stats = collect_stats(folded, ("width",))
     test = rows.where(~F.col("is_train")).withColumn("_units", utf16_units(F.col("text")))
     cols = []
     for i, width in enumerate(widths):
-        sums = (raw_sums.groupBy("label", F.pmod(F.col("bucket"), F.lit(width)).alias("bucket"))
-                .agg(F.sum("s").alias("s")))
-        model = pack_from_stats(class_docs, sums, width, [SMOOTHING])[0]
+        model = pack_models(stats, width, [SMOOTHING], group=(int(width),))[0]
         test = test.withColumn(f"b{i}", bigram_buckets(F.col("_units"), width))
         test = model.score(test, buckets_col=f"b{i}").withColumnRenamed("prediction", f"p{i}").drop("scores")
         cols.append(f"p{i}")

@@ -36,7 +36,8 @@ def scan_labeled_folders(spark: SparkSession, data_dir: str, root: str = DEFAULT
 def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per content byte: path, pos, byte (two upper-case hex digits)."""
     return (byte_terms(documents(spark, data_dir))
-            .select("path", F.posexplode("terms").alias("pos", "byte"))
+            .select("path", F.posexplode_outer("terms").alias("pos", "byte"))
+            .where(F.col("byte").isNotNull())
             .select("path", F.col("pos").cast("bigint"), "byte"))
 
 

@@ -16,8 +16,8 @@ from polarity.plans.corpus import parsed_rows
 def labeled_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per non-empty word occurrence: label, word."""
     return (parsed_rows(spark, data_dir)
-            .select("label", F.explode(word_tokens(F.col("text"))).alias("word"))
-            .where(F.col("word") != ""))
+            .select("label", F.explode_outer(word_tokens(F.col("text"))).alias("word"))
+            .where(F.col("word").isNotNull() & (F.col("word") != "")))
 
 
 def top_words_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
