@@ -45,7 +45,7 @@ def bigram_model(spark: SparkSession, data_dir: str, num_features: int = NUM_BUC
     return fit_bigram_models(train, num_features, (smoothing,))[0]
 
 
-def test_predictions(spark: SparkSession, data_dir: str, model: PackedModel | None = None,
+def holdout_predictions(spark: SparkSession, data_dir: str, model: PackedModel | None = None,
                      with_posterior: bool = False) -> DataFrame:
     """Hold-out rows with scores and prediction (ties to the lowest label)."""
     model = model or bigram_model(spark, data_dir)
@@ -72,7 +72,7 @@ def bigram_classifier(spark: SparkSession, data_dir: str, out_dir: str | None =
     (model_frame(spark, model)
      .select("label", F.posexplode("log_likelihood").alias("bucket", "log_prob"))
      .write.mode("overwrite").parquet(f"{out_dir}/model_weights"))
-    preds = test_predictions(spark, data_dir, model)
+    preds = holdout_predictions(spark, data_dir, model)
     (preds.select("file_name", "line_no", F.col("doc_key").alias("key"), "label", "prediction", "text")
      .write.mode("overwrite").parquet(f"{out_dir}/predictions"))
     written = spark.read.parquet(f"{out_dir}/predictions")
@@ -113,13 +113,13 @@ def summarize_accuracy(predictions: DataFrame, n_train: int | None = None,
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out counts by true label and predicted label."""
-    return (test_predictions(spark, data_dir).groupBy("label", "prediction")
+    return (holdout_predictions(spark, data_dir).groupBy("label", "prediction")
             .agg(F.count("*").alias("n")))
 
 
 def accuracy_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy per source collection (field 2 as written)."""
-    return (test_predictions(spark, data_dir).groupBy("source")
+    return (holdout_predictions(spark, data_dir).groupBy("source")
             .agg(F.count("*").alias("n_test"),
                  F.count_if(F.col("prediction") == F.col("label")).alias("n_correct"))
             .withColumn("accuracy", F.col("n_correct") / F.col("n_test")))
@@ -127,18 +127,18 @@ def accuracy_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_correct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out rows whose prediction equals their label."""
-    return (test_predictions(spark, data_dir).where(F.col("prediction") == F.col("label"))
+    return (holdout_predictions(spark, data_dir).where(F.col("prediction") == F.col("label"))
             .select("file_name", "line_no", "label", "prediction", "text"))
 
 
 def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ten hold-out rows with text and both label names."""
-    return preview_rows(test_predictions(spark, data_dir))
+    return preview_rows(holdout_predictions(spark, data_dir))
 
 
 def class_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hold-out row: predicted class and its posterior probability."""
-    return (test_predictions(spark, data_dir, with_posterior=True)
+    return (holdout_predictions(spark, data_dir, with_posterior=True)
             .select("file_name", "line_no", "label", "prediction", "probability"))
 
 

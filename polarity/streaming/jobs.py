@@ -147,14 +147,16 @@ def stream_sentiment_windows(spark: SparkSession, data_dir: str, model_id: int =
         "window_start", "window_end", "prediction", F.col("n_statuses").cast("bigint"))
 
 
-def distinct_users_per_hour(stream: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_users_per_hour(stream: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct authors per event-time hour of on-time messages.
 
-    Each hour keeps a HyperLogLog sketch in state, not the user ids.
+    Each hour keeps a DataSketches HLL sketch in state, not the user ids: it
+    stores exact coupons while an hour has few authors and 2^lg_k registers
+    (about 0.8% relative error at lg_k 14) once it has many.
     """
     counted = on_time(stream).withWatermark("created_at", EVENT_TIME_DELAY)
     return (counted.groupBy(F.window("created_at", "1 hour").alias("w"))
-            .agg(F.approx_count_distinct("user_id", rsd).alias("users_estimate"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("users_estimate"))
             .select(F.col("w.start").alias("hour_start"), "users_estimate"))
 
 
