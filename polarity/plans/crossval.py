@@ -17,6 +17,7 @@ from polarity.operators.features import byte_terms
 from polarity.operators.splits import contiguous_split as _contiguous_split
 from polarity.operators.splits import fold_rotation as _fold_rotation
 from polarity.operators.splits import kfold_assignments
+from polarity.session import cut_lineage
 from polarity.sources.folders import DEFAULT_ROOT, scan_labeled_folders as _scan
 from polarity.sources.tables import read_review_files
 
@@ -61,16 +62,35 @@ def _rounds(spark: SparkSession, n: int) -> DataFrame:
     return spark.range(n).select(F.col("id").cast("int").alias("iteration"))
 
 
+def byte_histograms(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Byte histograms and byte lengths per document, written once and shared.
+
+    Returns (hist: path, term, n) and (lengths: path, length); documents
+    without content have length 0 and no histogram rows.
+    """
+    hist = cut_lineage(_doc_term_counts(docs).select("path", "term", "n"))
+    sums = hist.groupBy("path").agg(F.sum("n").alias("length"))
+    lengths = (docs.select("path").join(sums, "path", "left")
+               .select("path", F.coalesce(F.col("length"), F.lit(0)).cast("bigint").alias("length")))
+    return hist, lengths
+
+
 def evaluate_rounds(spark: SparkSession, docs: DataFrame, assignments: DataFrame,
                     n_rounds: int) -> tuple[DataFrame, DataFrame]:
-    """Fit and judge every round; returns (per-class report, judged test documents)."""
-    hist = _doc_term_counts(docs).select("path", "term", "n")
-    lengths = docs.select("path", F.octet_length("content").cast("bigint").alias("length"))
+    """Fit and judge every round; returns (per-class report, judged test documents).
+
+    The byte histograms, the round assignments and the small per-round model
+    tables are each computed once and written to the shared folder; training
+    sums and test scores then read them, so no branch recomputes another.
+    """
+    hist, lengths = byte_histograms(docs)
+    assignments = cut_lineage(assignments.select("iteration", "path", "label", "is_train"))
     rounds = _rounds(spark, n_rounds)
     train = assignments.where(F.col("is_train"))
     test = assignments.where(~F.col("is_train"))
     train_hist = train.select("iteration", "path", "label").join(hist, "path").drop("path")
     classes, terms = count_model.fit(train_hist, train.select("iteration", "label"), rounds)
+    classes, terms = cut_lineage(classes), cut_lineage(terms)
     test_docs = test.select("iteration", "path", "label").join(lengths, "path")
     test_hist = test.select("iteration", "path").join(hist, "path")
     judged = count_model.strict_correct(count_model.scores(test_docs, test_hist, classes, terms))
@@ -106,10 +126,10 @@ def kfold_cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 def _all_documents_model(spark: SparkSession, data_dir: str):
     docs = documents(spark, data_dir)
     everything = docs.select(F.lit(0).alias("iteration"), "path", "label")
-    hist = _doc_term_counts(docs).select("path", "term", "n")
+    hist, lengths = byte_histograms(docs)
     train_hist = everything.join(hist, "path").drop("path")
     classes, terms = count_model.fit(train_hist, everything.select("iteration", "label"), _rounds(spark, 1))
-    return docs, everything, hist, classes, terms
+    return everything, hist, lengths, cut_lineage(classes), cut_lineage(terms)
 
 
 def _fold_train(spark: SparkSession, data_dir: str, iteration: int):
@@ -155,13 +175,12 @@ def smoothed_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, distinct term and class: the probability, or the class's unknown one."""
-    _, everything, hist, classes, terms = _all_documents_model(spark, data_dir)
-    present = classes.where(F.col("n_docs") > 0).select("label", "unknown_prob")
-    doc_terms = everything.select("path").join(hist, "path").select("path", "term")
-    # Two classes at most: pair every document term with each present class.
-    per_class = doc_terms.join(F.broadcast(present.withColumn("iteration", F.lit(0))
-                                           .groupBy("iteration").agg(F.collect_list(F.struct(
-                                               "label", "unknown_prob")).alias("cls"))).drop("iteration"))
+    everything, hist, _, classes, terms = _all_documents_model(spark, data_dir)
+    present = (classes.where(F.col("n_docs") > 0)
+               .groupBy("iteration").agg(F.collect_list(F.struct("label", "unknown_prob")).alias("cls")))
+    doc_terms = everything.select("iteration", "path").join(hist, "path")
+    # One row per fitted model (iteration) holding its two classes at most.
+    per_class = doc_terms.join(F.broadcast(present), "iteration")
     expanded = per_class.select("path", "term", F.explode("cls").alias("c")).select(
         "path", "term", F.col("c.label").alias("label"), F.col("c.unknown_prob").alias("unknown_prob"))
     looked = expanded.join(F.broadcast(terms.select("label", "term", "prob")), ["label", "term"], "left")
@@ -171,9 +190,8 @@ def lookup_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    docs, everything, hist, classes, terms = _all_documents_model(spark, data_dir)
-    test_docs = everything.join(docs.select("path", F.octet_length("content").cast("bigint").alias("length")),
-                                "path")
+    everything, hist, lengths, classes, terms = _all_documents_model(spark, data_dir)
+    test_docs = everything.join(lengths, "path")
     test_hist = everything.select("iteration", "path").join(hist, "path")
     return count_model.scores(test_docs, test_hist, classes, terms), classes
 

@@ -15,6 +15,7 @@ from polarity.functions.hashing import WORD_BUCKETS, word_bucket
 from polarity.operators.bayes import fit_weighted_nb, score_sparse
 from polarity.operators.normalize import normalize_terms
 from polarity.plans.corpus import split_rows
+from polarity.session import cut_lineage
 from polarity.sources.tables import read_lemma_dictionary, read_stop_words
 
 KEYS = ["file_name", "line_no"]
@@ -26,10 +27,12 @@ def lemma_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                         F.col("line_no").cast("string")))
     terms = normalize_terms(rows, read_stop_words(spark, data_dir), read_lemma_dictionary(spark, data_dir),
                             id_col="row_id")
-    rows = rows.join(terms, "row_id")
-    counts = (rows.select(*KEYS, "label", "is_train", F.explode("terms").alias("term"))
-              .withColumn("bucket", word_bucket(F.col("term"), WORD_BUCKETS))
-              .groupBy(*KEYS, "label", "is_train", "bucket").agg(F.count("*").cast("double").alias("weight")))
+    rows = cut_lineage(rows.join(terms, "row_id").select(*KEYS, "label", "is_train", "terms"))
+    counts = cut_lineage(
+        rows.select(*KEYS, "label", "is_train", F.explode_outer("terms").alias("term"))
+        .where(F.col("term").isNotNull())
+        .withColumn("bucket", word_bucket(F.col("term"), WORD_BUCKETS))
+        .groupBy(*KEYS, "label", "is_train", "bucket").agg(F.count("*").cast("double").alias("weight")))
     train = rows.where(F.col("is_train"))
     classes, weights = fit_weighted_nb(train.select("label"),
                                        counts.where(F.col("is_train")).select("label", "bucket", "weight"),

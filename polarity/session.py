@@ -46,6 +46,16 @@ def shared_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for intermediates that several branches of a plan read, so they are
+    computed once, and for row numbering that must not change on a retry.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/polarity/{job}-{uuid.uuid4().hex[:12]}"
