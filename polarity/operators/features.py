@@ -15,16 +15,34 @@ from pyspark.sql import functions as F
 from polarity.functions.hashing import WORD_BUCKETS, word_bucket
 from polarity.functions.text import bigram_buckets, byte_hex_tokens, utf16_units, word_tokens
 
+# A character beyond U+FFFF (two UTF-16 units).
+SUPPLEMENTARY = r"[\x{10000}-\x{10FFFF}]"
 # Broadcast a bucket-keyed table only when its row count is bounded by this.
 MAX_BROADCAST_BUCKETS = 1 << 21
 
 
 def with_bigram_buckets(rows: DataFrame, num_features: int = 1000, text_col: str = "text",
                         out_col: str = "buckets") -> DataFrame:
-    """Add the bucket of every UTF-16 bigram occurrence of the text, in order."""
-    return (rows.withColumn("_units", utf16_units(F.col(text_col)))
-            .withColumn(out_col, bigram_buckets(F.col("_units"), num_features))
-            .drop("_units"))
+    """Add the bucket of every UTF-16 bigram occurrence of the text, in order.
+
+    The text is split into code points once. Texts without characters beyond
+    U+FFFF (nearly all) use them as UTF-16 units directly; the others expand
+    each such character into its surrogate pair, so an emoji's two halves
+    pair with their neighbours. A pair (u, v) goes to (31u + v) mod B.
+    Equal to ``bigram_buckets(utf16_units(text), B)``, with less work per row.
+    """
+    text = F.col(text_col)
+    code_points = F.transform(F.split(text, "", -1), lambda c: F.ascii(c))
+    surrogates = F.flatten(F.transform(F.col("_cp"), lambda cp: F.when(
+        cp > 65535, F.array(F.lit(55296) + F.shiftright(cp - 65536, 10),
+                            F.lit(56320) + (cp - 65536).bitwiseAND(1023))).otherwise(F.array(cp))))
+    # The bound arrays are only referenced outside lambdas, so even if the
+    # optimizer substitutes them into a pushed-down filter the cost stays linear.
+    buckets = bigram_buckets(F.col("_u"), num_features)
+    return (rows.withColumn("_cp", F.when(text == "", F.array().cast("array<int>")).otherwise(code_points))
+            .withColumn("_u", F.when(text.rlike(SUPPLEMENTARY), surrogates).otherwise(F.col("_cp")))
+            .withColumn(out_col, buckets)
+            .drop("_cp", "_u"))
 
 
 def hashed_bigram_tf(rows: DataFrame, num_features: int = 1000,

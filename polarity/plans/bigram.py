@@ -205,8 +205,7 @@ def feature_width_sweep(spark: SparkSession, data_dir: str,
     models score the test rows in one pass.
     """
     rows = split_rows(spark, data_dir)
-    train = rows.where(F.col("is_train")).withColumn("_units", utf16_units(F.col("text")))
-    raw = hashed_nb_stats(train.withColumn("buckets", bigram_buckets(F.col("_units"), 1 << 30)))
+    raw = hashed_nb_stats(with_bigram_buckets(rows.where(F.col("is_train")), 1 << 30))
     # Fold the unreduced hashes into every width in one aggregation; the
     # document markers (-1) stay as they are.
     folded = (raw.select("label", "s", F.explode(F.array(*[
@@ -217,11 +216,11 @@ def feature_width_sweep(spark: SparkSession, data_dir: str,
         .groupBy("label", F.col("wb.width").alias("width"), F.col("wb.bucket").alias("bucket"))
         .agg(F.sum("s").alias("s")))
     stats = collect_stats(folded, ("width",))
-    test = rows.where(~F.col("is_train")).withColumn("_units", utf16_units(F.col("text")))
+    test = with_bigram_buckets(rows.where(~F.col("is_train")), 1 << 30, out_col="_raw")
     cols = []
     for i, width in enumerate(widths):
         model = pack_models(stats, width, [SMOOTHING], group=(int(width),))[0]
-        test = test.withColumn(f"b{i}", bigram_buckets(F.col("_units"), width))
+        test = test.withColumn(f"b{i}", F.transform("_raw", lambda r: F.pmod(r, F.lit(int(width)))))
         test = model.score(test, buckets_col=f"b{i}").withColumnRenamed("prediction", f"p{i}").drop("scores")
         cols.append(f"p{i}")
     wide = _accuracy_rows(test, cols)
