@@ -35,12 +35,18 @@ def fit_weighted_nb(docs: DataFrame, weights: DataFrame, num_features: int,
     """Fit from per-document weights (e.g. TF-IDF).
 
     ``docs`` has one row per training document with ``label``; ``weights`` has
-    label, bucket, weight rows. Returns classes and a *sparse* weights table
-    holding only observed buckets, plus ``log_unseen`` per class in classes.
+    label, bucket, weight rows. Returns classes (label, n_docs, log_prior,
+    log_unseen) and a *sparse* weights table holding only observed buckets.
     """
-    lam = float(smoothing)
     class_docs = docs.groupBy("label").agg(F.count("*").alias("n_docs"))
     sums = weights.groupBy("label", "bucket").agg(F.sum("weight").cast("double").alias("s"))
+    return weighted_nb_from_sums(class_docs, sums, num_features, smoothing)
+
+
+def weighted_nb_from_sums(class_docs: DataFrame, sums: DataFrame, num_features: int,
+                          smoothing: float = 1.0) -> tuple[DataFrame, DataFrame]:
+    """The model tables from class document counts and per-class bucket sums (label, bucket, s)."""
+    lam = float(smoothing)
     classes = _classes_table(class_docs, sums, num_features, lam)
     observed = (sums.join(F.broadcast(classes.select("label", "t")), "label")
                 .withColumn("log_prob", F.log((F.col("s") + lam) / (F.col("t") + num_features * lam)))

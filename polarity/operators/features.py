@@ -63,11 +63,15 @@ def with_word_buckets(rows: DataFrame, num_features: int = WORD_BUCKETS, text_co
 
 def hashed_word_tf(rows: DataFrame, num_features: int = WORD_BUCKETS,
                    key_cols: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Raw word counts per row in 2^20 hash buckets (hash32(word) mod 2^20)."""
-    exploded = (with_word_buckets(rows, num_features)
-                .select(*key_cols, F.explode_outer("word_buckets").alias("bucket"))
-                .where(F.col("bucket").isNotNull()))
-    return exploded.groupBy(*key_cols, "bucket").agg(F.count("*").alias("count"))
+    """Raw word counts per row in 2^20 hash buckets (hash32(word) mod 2^20).
+
+    Words are exploded first, so the MD5 bucket runs as a plain column
+    expression inside whole-stage code generation.
+    """
+    words = (rows.select(*key_cols, F.explode_outer(word_tokens(F.col("text"))).alias("_w"))
+             .where(F.col("_w").isNotNull()))
+    return (words.select(*key_cols, word_bucket(F.col("_w"), num_features).alias("bucket"))
+            .groupBy(*key_cols, "bucket").agg(F.count("*").alias("count")))
 
 
 def idf_fit(tf: DataFrame, n_rows: int) -> DataFrame:

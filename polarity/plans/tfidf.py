@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarity.functions.hashing import WORD_BUCKETS
-from polarity.operators.bayes import fit_weighted_nb, score_sparse
+from polarity.operators.bayes import score_sparse, weighted_nb_from_sums
 from polarity.operators.features import hashed_word_tf as _hashed_word_tf
 from polarity.operators.features import idf_fit as _idf_fit
 from polarity.operators.features import tfidf as _tfidf
@@ -89,29 +89,38 @@ def evaluate_tfidf(spark: SparkSession, data_dir: str, idf_from: str = "self",
                    out_dir: str | None = None) -> DataFrame:
     """Fit on the training rows, score the test rows, return the one-row summary.
 
-    Writes the rejected lines, the model (classes and observed weights) and
-    the training IDF under ``out_dir``.
+    Writes the rejected lines, the training IDF, the per-class bucket sums
+    and the model (classes and observed weights) under ``out_dir``. Row counts
+    per side and class come from one small aggregation; the training words
+    are read twice (IDF, then weighted sums) and the sums, bounded by classes
+    x buckets, are written once and reused for both model tables.
     """
     out = out_dir or new_run_dir(spark, "tfidf_classifier")
     rejected_lines(spark, data_dir).write.mode("overwrite").parquet(f"{out}/rejects")
     rows = tfidf_split(spark, data_dir)
     train = rows.where(F.col("is_train"))
     test = rows.where(~F.col("is_train"))
-    idf_train, m_train = fitted_idf(train)
-    idf_train.write.mode("overwrite").parquet(f"{out}/idf")
+    sizes = rows.groupBy("is_train", "label").agg(F.count("*").alias("n")).collect()
+    m_train = sum(r["n"] for r in sizes if r["is_train"])
+    m_test = sum(r["n"] for r in sizes if not r["is_train"])
+    class_docs = spark.createDataFrame([(float(r["label"]), int(r["n"])) for r in sizes if r["is_train"]],
+                                       "label double, n_docs long")
+    _idf_fit(word_tf(train), m_train).write.mode("overwrite").parquet(f"{out}/idf")
     idf_train = spark.read.parquet(f"{out}/idf")
-    weights_train = _tfidf(word_tf(train), idf_train, m_train)
-    classes, weights = fit_weighted_nb(train.select("label"), weights_train.select("label", "bucket", "weight"),
-                                       WORD_BUCKETS, 1.0)
+    (_tfidf(word_tf(train), idf_train, m_train)
+     .groupBy("label", "bucket").agg(F.sum("weight").cast("double").alias("s"))
+     .write.mode("overwrite").parquet(f"{out}/model_sums"))
+    classes, weights = weighted_nb_from_sums(class_docs, spark.read.parquet(f"{out}/model_sums"),
+                                             WORD_BUCKETS, 1.0)
     classes.write.mode("overwrite").parquet(f"{out}/model_classes")
     weights.write.mode("overwrite").parquet(f"{out}/model_weights")
     classes = spark.read.parquet(f"{out}/model_classes")
     weights = spark.read.parquet(f"{out}/model_weights")
     if idf_from == "train":
-        idf_test, m_test = idf_train, m_train
+        idf_test, m_idf = idf_train, m_train
     else:
-        idf_test, m_test = fitted_idf(test)
-    test_weights = _tfidf(word_tf(test), idf_test, m_test).select(*KEYS, "bucket", "weight")
+        idf_test, m_idf = _idf_fit(word_tf(test), m_test), m_test
+    test_weights = _tfidf(word_tf(test), idf_test, m_idf).select(*KEYS, "bucket", "weight")
     scored = score_sparse(test.select(*KEYS, "label"), test_weights, classes, weights, KEYS, WORD_BUCKETS)
     return (scored.agg(F.count("*").alias("n_test"),
                        F.count_if(F.col("prediction") == F.col("label")).alias("n_correct"))

@@ -48,18 +48,34 @@ SAVED_MODELS_SCHEMA = T.StructType([
 ])
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
 
+    A table stored as a few large row groups is read by a few tasks; row-wise
+    text work after it would then run on those few cores. Large tables made of
+    many files already scan in many partitions and are left as they are, so
+    this adds no shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
-def read_status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live message feed, one row per delivered message (replays included)."""
-    return _read(spark, data_dir, "status_feed", STATUS_FEED_SCHEMA)
 
+def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, spread_rows: bool = True) -> DataFrame:
+    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return spread(df) if spread_rows else df
 
-def read_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def read_status_feed(spark: SparkSession, data_dir: str, spread_rows: bool = True) -> DataFrame:
+    """The live message feed, one row per delivered message (replays included).
+
+    With ``spread_rows=False`` the rows keep the stored order within the scan.
+    """
+    return _read(spark, data_dir, "status_feed", STATUS_FEED_SCHEMA, spread_rows)
+
+
+def read_post_lines(spark: SparkSession, data_dir: str, spread_rows: bool = True) -> DataFrame:
     """Labeled training data as raw CSV lines: file_name, line_no, value."""
-    return _read(spark, data_dir, "post_lines", POST_LINES_SCHEMA)
+    return _read(spark, data_dir, "post_lines", POST_LINES_SCHEMA, spread_rows)
 
 
 def read_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
