@@ -67,6 +67,14 @@ def _classes_table(class_docs: DataFrame, sums: DataFrame, num_features: int, la
             .select("label", F.col("n_docs").cast("bigint"), "log_prior", "log_unseen", "t"))
 
 
+def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:
+    """Fetch a small result, failing instead of pulling more than ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what}: more than {max_rows} rows; too large to bring to the driver")
+    return rows
+
+
 def _lookup_sum(table: Column):
     return lambda acc, b: acc + F.element_at(table, b + 1)
 
@@ -93,26 +101,6 @@ class PackedModel:
         if n_classes > MAX_CLASSES or n_classes * num_features > MAX_PACKED_CELLS:
             raise ValueError(f"model of {n_classes} classes x {num_features} buckets is too large to pack")
 
-    @classmethod
-    def from_tables(cls, classes: DataFrame, weights: DataFrame, num_features: int,
-                    smoothing: float, feature_kind: str = "char_bigram") -> "PackedModel":
-        """Pack fitted model tables; fails if the model exceeds the packing bound."""
-        per_class = (weights.groupBy("label")
-                     .agg(F.sort_array(F.collect_list(F.struct("bucket", "log_prob"))).alias("cells"))
-                     .join(classes, "label")
-                     .select("label", "n_docs", "log_prior",
-                             F.transform("cells", lambda c: c["log_prob"]).alias("log_likelihood"),
-                             F.size("cells").alias("width")))
-        n_classes = classes.count()
-        cls.check_size(n_classes, num_features)
-        rows = sorted(per_class.collect(), key=lambda r: r["label"])
-        for r in rows:
-            if r["width"] != num_features:
-                raise ValueError(f"class {r['label']} has {r['width']} buckets, expected {num_features}")
-        return cls([float(r["label"]) for r in rows], [int(r["n_docs"]) for r in rows],
-                   [float(r["log_prior"]) for r in rows], [list(r["log_likelihood"]) for r in rows],
-                   int(num_features), float(smoothing), feature_kind)
-
     @classmethod
     def from_saved(cls, saved: DataFrame, model_id: int) -> "PackedModel":
         """Load and validate one model of a saved-models table.
@@ -120,7 +108,8 @@ class PackedModel:
         Fails when the model has no rows, two rows share a label, the settings
         differ between rows, or an array's length differs from num_features.
         """
-        rows = saved.where(F.col("model_id") == F.lit(int(model_id))).collect()
+        rows = bounded_collect(saved.where(F.col("model_id") == F.lit(int(model_id))), MAX_CLASSES,
+                               f"model {model_id}")
         if not rows:
             raise ValueError(f"model {model_id} not found")
         labels = [r["label"] for r in rows]
@@ -193,8 +182,8 @@ def score_sparse(rows: DataFrame, features: DataFrame, classes: DataFrame, weigh
     one column per class; the weights stay distributed and are broadcast only
     when bounded by ``num_features`` x classes below the packing bound.
     """
-    cls_rows = sorted(classes.select("label", "log_prior", "log_unseen").collect(),
-                      key=lambda r: r["label"])
+    cls_rows = sorted(bounded_collect(classes.select("label", "log_prior", "log_unseen"), MAX_CLASSES,
+                                      "model classes"), key=lambda r: r["label"])
     if not cls_rows:
         raise ValueError("the model has no classes")
     if len(cls_rows) > MAX_CLASSES:
@@ -247,11 +236,9 @@ def collect_stats(stats: DataFrame, group_cols: tuple[str, ...] = ()) -> dict:
     Returns {(group values..., label): {bucket: s}}.
     """
     keys = [*group_cols, "label"]
-    rows = (stats.groupBy(*keys)
-            .agg(F.collect_list(F.struct("bucket", "s")).alias("cells"))
-            .collect())
-    if len(rows) > MAX_CLASSES * max(1, len({tuple(r[c] for c in group_cols) for r in rows})):
-        raise ValueError("too many classes to pack")
+    # One row per class (and group), each holding at most one cell per bucket.
+    rows = bounded_collect(stats.groupBy(*keys).agg(F.collect_list(F.struct("bucket", "s")).alias("cells")),
+                           MAX_CLASSES * 16, "model statistics")
     return {tuple(r[c] for c in keys): {int(c["bucket"]): float(c["s"]) for c in r["cells"]} for r in rows}
 
 

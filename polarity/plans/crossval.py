@@ -199,7 +199,7 @@ def _all_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 def log_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document and present class: log prior plus count-weighted log likelihoods."""
     scored, classes = _all_scores(spark, data_dir)
-    present = [r["label"] for r in classes.where(F.col("n_docs") > 0).select("label").collect()]
+    present = [r["label"] for r in classes.where(F.col("n_docs") > 0).select("label").limit(2).collect()]
     parts = []
     for i, c in enumerate(count_model.CLASSES):
         if c in present:
@@ -214,7 +214,7 @@ def log_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: own score, best other score and whether own is strictly higher."""
     scored, classes = _all_scores(spark, data_dir)
-    present = {r["label"] for r in classes.where(F.col("n_docs") > 0).select("label").collect()}
+    present = {r["label"] for r in classes.where(F.col("n_docs") > 0).select("label").limit(2).collect()}
     judged = count_model.strict_correct(scored)
     if len(present) < 2:
         judged = judged.withColumn("best_other", F.lit(None).cast("double")).withColumn("correct", F.lit(False))

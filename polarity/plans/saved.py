@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarity.operators.bayes import PackedModel
+from polarity.operators.bayes import PackedModel, bounded_collect
 from polarity.operators.features import with_bigram_buckets
 from polarity.plans.bigram import bigram_model
 from polarity.plans.corpus import parsed_rows
@@ -61,7 +61,7 @@ def nb_predict(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL
 def saved_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of every saved model on all parsed rows, in one pass over the rows."""
     saved = read_saved_models(spark, data_dir)
-    ids = sorted(r["model_id"] for r in saved.select("model_id").distinct().collect())
+    ids = sorted(r["model_id"] for r in bounded_collect(saved.select("model_id").distinct(), 1000, "saved models"))
     models = [PackedModel.from_saved(saved, i) for i in ids]
     rows = parsed_rows(spark, data_dir)
     for width in sorted({m.num_features for m in models}):

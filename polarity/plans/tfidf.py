@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarity.functions.hashing import WORD_BUCKETS
-from polarity.operators.bayes import score_sparse, weighted_nb_from_sums
+from polarity.operators.bayes import MAX_CLASSES, bounded_collect, score_sparse, weighted_nb_from_sums
 from polarity.operators.features import hashed_word_tf as _hashed_word_tf
 from polarity.operators.features import idf_fit as _idf_fit
 from polarity.operators.features import tfidf as _tfidf
@@ -100,7 +100,8 @@ def evaluate_tfidf(spark: SparkSession, data_dir: str, idf_from: str = "self",
     rows = tfidf_split(spark, data_dir)
     train = rows.where(F.col("is_train"))
     test = rows.where(~F.col("is_train"))
-    sizes = rows.groupBy("is_train", "label").agg(F.count("*").alias("n")).collect()
+    sizes = bounded_collect(rows.groupBy("is_train", "label").agg(F.count("*").alias("n")), 2 * MAX_CLASSES,
+                            "row counts per side and class")
     m_train = sum(r["n"] for r in sizes if r["is_train"])
     m_test = sum(r["n"] for r in sizes if not r["is_train"])
     class_docs = spark.createDataFrame([(float(r["label"]), int(r["n"])) for r in sizes if r["is_train"]],
