@@ -237,3 +237,29 @@ def feature_width_sweep(spark: SparkSession, data_dir: str,
 PREDICTION_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("label", T.DoubleType()), T.StructField("prediction", T.DoubleType())])
+
+
+def labeled_features(spark: SparkSession, data_dir: str, num_features: int = NUM_BUCKETS) -> DataFrame:
+    """Each parsed row's label with its sparse bigram counts and its text.
+
+    One row per parsed line: file_name, line_no, label, features (array of
+    bucket, count pairs in bucket order; empty for text without bigrams), text.
+    Counts come from a run-length pass over the row's sorted buckets, linear
+    in the text and without a shuffle.
+    """
+    rows = with_bigram_buckets(parsed_rows(spark, data_dir), num_features)
+    return rows.select("file_name", "line_no", "label", run_length_counts("buckets").alias("features"), "text")
+
+
+def run_length_counts(col: str):
+    """(value, count) pairs of an int array, in ascending value order."""
+    s = F.array_sort(F.col(col))
+    n = F.size(s)
+    prev = F.concat(F.array(F.lit(-1)), F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
+    starts_flag = F.zip_with(prev, s, lambda p, x: p != x)
+    values = F.filter(F.zip_with(starts_flag, s, lambda f, x: F.when(f, x)), lambda x: x.isNotNull())
+    starts = F.filter(F.transform(starts_flag, lambda f, i: F.when(f, i).otherwise(F.lit(-1))), lambda i: i >= 0)
+    ends = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(n))
+    counts = F.zip_with(starts, ends, lambda a, b: (b - a).cast("bigint"))
+    pairs = F.zip_with(values, counts, lambda v, c: F.struct(v.alias("bucket"), c.alias("count")))
+    return F.when(n > 0, pairs).otherwise(F.array().cast("array<struct<bucket:int,count:bigint>>"))

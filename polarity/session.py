@@ -13,6 +13,13 @@ def build_session(app_name: str = "polarity", master: str | None = None,
 
     Adaptive query execution stays on so shuffle partition counts and skewed
     joins are re-planned at run time; timestamps are handled in UTC.
+
+    The rule that infers ``size(array) > 0`` filters in front of ``explode``
+    is excluded: the inferred filter is pushed below the projections that
+    build the array and re-evaluates the whole expression for every
+    reference, which multiplies the cost of exploding computed token or
+    bucket arrays. The library's own operators avoid it with
+    ``explode_outer``; the setting protects callers who explode its outputs.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
@@ -20,7 +27,9 @@ def build_session(app_name: str = "polarity", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.sql.optimizer.excludedRules",
+                       "org.apache.spark.sql.catalyst.optimizer.InferFiltersFromGenerate"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from polarity.operators.bayes import PackedModel
 from polarity.plans.saved import DEFAULT_MODEL_ID, saved_model, score_texts
 from polarity.session import new_run_dir
-from polarity.streaming.sinks import latest_per_key, run_to_end, start_append, start_changelog
+from polarity.streaming.sinks import latest_per_key, run_to_end, start_append, start_changelog, start_console
 from polarity.streaming.sources import feed_table_stream, read_feed_stream
 
 LATE_AFTER = "2 hours"
@@ -63,6 +63,11 @@ def start_stream_classifier(stream: DataFrame, model: PackedModel, sink_dir: str
                         name=None)
 
 
+def start_stream_preview(stream: DataFrame, model: PackedModel, num_rows: int = 10) -> StreamingQuery:
+    """Print each micro-batch's first rows of (text, prediction) to the console."""
+    return start_console(scored_stream(stream, model).select("text", "prediction"), num_rows)
+
+
 def stream_classifier(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID,
                       out_dir: str | None = None) -> DataFrame:
     """Score the stored feed as a stream with a saved model and return the sink."""

@@ -34,6 +34,16 @@ def start_append(stream: DataFrame, sink_dir: str, checkpoint_dir: str, availabl
     return _trigger(writer, available_now, interval).start(sink_dir)
 
 
+def start_console(stream: DataFrame, num_rows: int = 10, interval: str = MICRO_BATCH_INTERVAL,
+                  name: str | None = None) -> StreamingQuery:
+    """Print the first ``num_rows`` rows of every micro-batch, untruncated, until stopped."""
+    writer = (stream.writeStream.format("console").outputMode("append")
+              .option("numRows", int(num_rows)).option("truncate", "false"))
+    if name:
+        writer = writer.queryName(name)
+    return writer.trigger(processingTime=interval).start()
+
+
 def start_changelog(stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = False,
                     interval: str = MICRO_BATCH_INTERVAL, name: str | None = None) -> StreamingQuery:
     """Write every micro-batch's updated rows to ``table_dir/batch_id=<id>``.

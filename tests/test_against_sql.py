@@ -81,3 +81,13 @@ ODD_CASES = [c for c in CASES if c[0] in {
 @pytest.mark.parametrize("name,query,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_query_matches_sql_on_odd_rows(spark, odd, name, query, sql):
     assert_same_rows(query(spark, odd), sql, odd)
+
+
+def test_labeled_features_sum_to_hashed_counts(spark, sf001):
+    from pyspark.sql import functions as F
+    exploded = (bigram.labeled_features(spark, sf001)
+                .select("file_name", "line_no", F.explode_outer("features").alias("f"))
+                .where(F.col("f").isNotNull())
+                .select("file_name", "line_no", F.col("f.bucket").alias("bucket"), F.col("f.count").alias("count")))
+    assert_same_rows(exploded, corpus_sql.HASHED_BIGRAM_TF_SQL, sf001)
+    assert bigram.labeled_features(spark, sf001).count() == corpus.parsed_rows(spark, sf001).count()
