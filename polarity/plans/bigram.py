@@ -66,15 +66,15 @@ def bigram_classifier(spark: SparkSession, data_dir: str, out_dir: str | None =
     line_no. Returns n_train, n_test, n_rejected, n_correct, accuracy.
     """
     out_dir = out_dir or new_run_dir(spark, "bigram_classifier")
-    rejected_lines(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    rejected_lines(spark, data_dir).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
     model = bigram_model(spark, data_dir, num_features, smoothing)
     save_packed_model(spark, model, f"{out_dir}/model")
     (model_frame(spark, model)
      .select("label", F.posexplode("log_likelihood").alias("bucket", "log_prob"))
-     .write.mode("overwrite").parquet(f"{out_dir}/model_weights"))
+     .write.mode("errorifexists").parquet(f"{out_dir}/model_weights"))
     preds = holdout_predictions(spark, data_dir, model)
     (preds.select("file_name", "line_no", F.col("doc_key").alias("key"), "label", "prediction", "text")
-     .write.mode("overwrite").parquet(f"{out_dir}/predictions"))
+     .write.mode("errorifexists").parquet(f"{out_dir}/predictions"))
     written = spark.read.parquet(f"{out_dir}/predictions")
     if preview:
         print_preview(written)

@@ -96,7 +96,7 @@ def evaluate_tfidf(spark: SparkSession, data_dir: str, idf_from: str = "self",
     x buckets, are written once and reused for both model tables.
     """
     out = out_dir or new_run_dir(spark, "tfidf_classifier")
-    rejected_lines(spark, data_dir).write.mode("overwrite").parquet(f"{out}/rejects")
+    rejected_lines(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/rejects")
     rows = tfidf_split(spark, data_dir)
     train = rows.where(F.col("is_train"))
     test = rows.where(~F.col("is_train"))
@@ -106,15 +106,15 @@ def evaluate_tfidf(spark: SparkSession, data_dir: str, idf_from: str = "self",
     m_test = sum(r["n"] for r in sizes if not r["is_train"])
     class_docs = spark.createDataFrame([(float(r["label"]), int(r["n"])) for r in sizes if r["is_train"]],
                                        "label double, n_docs long")
-    _idf_fit(word_tf(train), m_train).write.mode("overwrite").parquet(f"{out}/idf")
+    _idf_fit(word_tf(train), m_train).write.mode("errorifexists").parquet(f"{out}/idf")
     idf_train = spark.read.parquet(f"{out}/idf")
     (_tfidf(word_tf(train), idf_train, m_train)
      .groupBy("label", "bucket").agg(F.sum("weight").cast("double").alias("s"))
-     .write.mode("overwrite").parquet(f"{out}/model_sums"))
+     .write.mode("errorifexists").parquet(f"{out}/model_sums"))
     classes, weights = weighted_nb_from_sums(class_docs, spark.read.parquet(f"{out}/model_sums"),
                                              WORD_BUCKETS, 1.0)
-    classes.write.mode("overwrite").parquet(f"{out}/model_classes")
-    weights.write.mode("overwrite").parquet(f"{out}/model_weights")
+    classes.write.mode("errorifexists").parquet(f"{out}/model_classes")
+    weights.write.mode("errorifexists").parquet(f"{out}/model_weights")
     classes = spark.read.parquet(f"{out}/model_classes")
     weights = spark.read.parquet(f"{out}/model_weights")
     if idf_from == "train":
