@@ -23,7 +23,7 @@ from polarity.operators.features import bucket_collisions as _bucket_collisions
 from polarity.operators.features import hashed_bigram_tf as _hashed_bigram_tf
 from polarity.operators.features import with_bigram_buckets
 from polarity.plans.corpus import parsed_rows, rejected_lines, split_rows
-from polarity.session import new_run_dir
+from polarity.session import cut_lineage, new_run_dir
 from polarity.sources.models import model_frame, save_packed_model
 
 NUM_BUCKETS = 1000
@@ -126,9 +126,14 @@ def accuracy_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_correct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hold-out rows whose prediction equals their label."""
-    return (holdout_predictions(spark, data_dir).where(F.col("prediction") == F.col("label"))
-            .select("file_name", "line_no", "label", "prediction", "text"))
+    """The hold-out rows whose prediction equals their label.
+
+    The predictions are written once before filtering; otherwise the optimizer
+    pushes the filter below the scoring projection and scores every row twice.
+    """
+    preds = cut_lineage(holdout_predictions(spark, data_dir)
+                        .select("file_name", "line_no", "label", "prediction", "text"))
+    return preds.where(F.col("prediction") == F.col("label"))
 
 
 def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,9 @@ def test_query_matches_sql(spark, sf001, name, query, sql):
 ODD_CASES = [c for c in CASES if c[0] in {
     "parse_labeled_rows", "parse_rejects", "corpus_validation_report", "bigram_classifier", "tfidf_classifier",
     "stream_classifier", "stream_user_sentiment", "cross_validate", "strict_decision", "char_bigrams",
-    "word_tokens"}]
+    "word_tokens", "tfidf_classifier_train_idf", "hash_fold_cross_validate", "class_report",
+    "compare_saved_models", "stream_sentiment_windows", "top_words_per_class", "filter_correct",
+    "smoothing_sweep", "lookup_with_unknown", "row_index"}]
 
 
 @pytest.mark.parametrize("name,query,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
