@@ -176,14 +176,16 @@ def corpus_validation_report(lines: DataFrame) -> DataFrame:
     Laws: n_lines = n_header + n_too_few_fields + n_bad_label + n_accepted and
     n_accepted = n_positive + n_negative + n_other_label. A repeated line is a
     non-header line whose value equals that of an earlier line of the same
-    file; it is found by grouping on (file_name, value), which spreads the work
-    over all values rather than one task per file.
+    file; it is found by grouping on (file_name, SHA-256 of value), which
+    spreads the work over all values rather than one task per file and
+    shuffles a 32-byte digest instead of the whole line.
     """
     header = header_value(lines)
     clean = lines.select("file_name", "line_no", strip_one_cr(F.col("value")).alias("value"))
     is_header = (F.col("value") == F.lit(header)) if header is not None else F.lit(False)
     judged = with_reference_fields(clean.withColumn("is_header", is_header))
-    per_value = (judged.groupBy("file_name", "value")
+    per_value = (judged.withColumn("_digest", F.unhex(F.sha2(F.col("value"), 256)))
+                 .groupBy("file_name", "_digest")
                  .agg(F.count("*").alias("n"),
                       F.max("is_header").alias("is_header"),
                       F.sum(F.when(F.col("status") == REASON_TOO_FEW, 1).otherwise(0)).alias("too_few"),
