@@ -54,13 +54,6 @@ def hashed_bigram_tf(rows: DataFrame, num_features: int = 1000,
     return exploded.groupBy(*key_cols, "bucket").agg(F.count("*").alias("count"))
 
 
-def with_word_buckets(rows: DataFrame, num_features: int = WORD_BUCKETS, text_col: str = "text",
-                      out_col: str = "word_buckets") -> DataFrame:
-    """Add the bucket of every word (``word_tokens``) of the text, in order."""
-    return rows.withColumn(out_col, F.transform(word_tokens(F.col(text_col)),
-                                                lambda w: word_bucket(w, num_features)))
-
-
 def hashed_word_tf(rows: DataFrame, num_features: int = WORD_BUCKETS,
                    key_cols: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Raw word counts per row in 2^20 hash buckets (hash32(word) mod 2^20).

@@ -14,9 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from polarity.functions.text import bigram_buckets, utf16_units
 from polarity.operators.bayes import DOC_MARKER, PackedModel, collect_stats, hashed_nb_stats, pack_models
 from polarity.operators.csv_rows import label_name
 from polarity.operators.features import bucket_collisions as _bucket_collisions
@@ -239,10 +237,6 @@ def feature_width_sweep(spark: SparkSession, data_dir: str,
             .withColumn("accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_test"))))
 
 
-PREDICTION_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
-    T.StructField("label", T.DoubleType()), T.StructField("prediction", T.DoubleType())])
-
 
 def labeled_features(spark: SparkSession, data_dir: str, num_features: int = NUM_BUCKETS) -> DataFrame:
     """Each parsed row's label with its sparse bigram counts and its text.

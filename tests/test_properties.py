@@ -5,8 +5,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
 from polarity.operators.features import with_bigram_buckets
 from polarity.operators.indexing import row_index
 from polarity.operators.splits import train_test_split
