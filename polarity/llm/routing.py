@@ -56,7 +56,7 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
 
 
-def sent(keys: np.ndarray, name: str, source: int, **arrays: np.ndarray) -> pa.Table:
+def sent(keys: np.ndarray, name: str, source: int, /, **arrays: np.ndarray) -> pa.Table:
     """One row per distinct key with its elements of each array as binary; elements keep their order."""
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
@@ -69,7 +69,7 @@ def sent(keys: np.ndarray, name: str, source: int, **arrays: np.ndarray) -> pa.T
     return pa.table(columns)
 
 
-def received(rows: pa.Table, name: str, **types: type) -> Iterator[np.ndarray]:
+def received(rows: pa.Table, name: str, /, **types: type) -> Iterator[np.ndarray]:
     """The senders' keys, repeated for each element, and then the joined arrays."""
     fields = {field: [np.frombuffer(x, kind) for x in rows.column(field).to_pylist()] for field, kind in types.items()}
     sizes = [len(x) for x in next(iter(fields.values()))]
