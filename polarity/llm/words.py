@@ -39,6 +39,9 @@ _WHITE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_RADIX))
 _FOLDED_BYTE = _BYTE.copy()
 _FOLDED_BYTE[65:91] = _BYTE[97:123]
+_PLAIN_BYTE = np.arange(256, dtype=np.uint8)
+_PLAIN_BYTE[65:91] += 32
+_PLAIN_BYTE[[b for b in range(128) if not chr(b).isalnum()]] = 32
 _UP = _powers(_RADIX, _STEP)
 _DOWN = _powers(pow(_RADIX, -1, 1 << 64), _STEP)
 
@@ -93,9 +96,22 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def split_words(column: pa.Array, fold_case: bool = False) -> Words:
-    """Find and hash the words of a string column. fold_case hashes A-Z as a-z."""
+def plain(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes in lower case, as far as Latin-1 goes, with ASCII punctuation as spaces."""
+    out = _PLAIN_BYTE[data]
+    accented = (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97) & (data[:-1] == 0xC3)
+    out[1:][accented] += 0x20
+    return out
+
+
+def split_words(column: pa.Array, fold_case: bool = False, only_letters: bool = False) -> Words:
+    """Find and hash the words of a string column.
+
+    fold_case hashes A-Z as a-z; only_letters also drops punctuation, so that
+    a word is a run of letters and digits.
+    """
     data, texts = text_buffers(column)
+    data = plain(data) if only_letters else data
     size = len(data)
     white = _WHITE[data]
     first = ~white
