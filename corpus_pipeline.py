@@ -8,7 +8,10 @@ last keep the columns of the input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from polarity.llm.decontamination import find_leaks
+from polarity.llm.near_dedup import near_duplicates
 from polarity.llm.packing import default_vocabulary, pack
 from polarity.llm.pii import redact
 from polarity.llm.quality import keep
@@ -21,9 +24,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return keep(docs, default_vocabulary(PIECES))
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest doc_id."""
+    return docs.join(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    leaks = find_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    return redact(docs)
+    return redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,7 +45,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return pack(docs, default_vocabulary())
 
 
-STAGES = [("quality", keep_good), ("personal data", hide_personal_data), ("packing", pack_sequences)]
+STAGES = [("quality", keep_good), ("near duplicates", drop_near_copies), ("benchmark", drop_leaks), ("personal data", hide_personal_data), ("packing", pack_sequences)]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
