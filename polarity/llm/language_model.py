@@ -17,12 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarity.llm.routing import column, in_order, into_blocks, received, sent
 from polarity.llm.words import Words, blocks, mix, ragged, split_words, sums_per_text
-from polarity.session import cut_lineage, table_path
+from polarity.session import table_path
 
 LEVELS = (5, 4, 3)
 DISCOUNT = 0.5
@@ -51,18 +52,44 @@ def byte_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return stream, bounds + np.concatenate([[0], np.cumsum(words.per_text == 0)])
 
 
-def sequences(stream: np.ndarray, bounds: np.ndarray, context: int) -> np.ndarray:
-    """Each byte with the `context` bytes before it as one integer; end marks stand before a text."""
-    keys = stream.astype(np.uint64)
-    place = np.arange(len(stream)) - np.repeat(bounds[:-1], np.diff(bounds))
+def sequences(stream: np.ndarray, at: np.ndarray, place: np.ndarray, context: int) -> np.ndarray:
+    """The bytes at some positions, each with those before it as one integer; end marks stand before a text."""
+    keys = stream[at].astype(np.uint64)
     for back in range(1, context + 1):
-        earlier = np.full(len(stream), _END, np.uint64)
-        earlier[back:] = stream[:-back] if back < len(stream) else earlier[back:]
-        earlier[place < back] = _END
-        keys |= earlier << np.uint64(8 * back)
+        earlier = np.where(place[at] >= back, stream[at - np.minimum(at, back)], _END)
+        keys |= earlier.astype(np.uint64) << np.uint64(8 * back)
     return keys
 
 
+def distinct_sequences(stream: np.ndarray, bounds: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sequences of a byte and its context, and the number of the one at each position.
+
+    Sequences are numbered by length: those of one more byte from the number
+    of the one before and the new byte, so nothing is sorted.
+    """
+    letters = np.unique(stream[stream != _END])
+    code = np.zeros(256, np.int32)  # the end mark is 0, and so is a sequence of end marks alone
+    code[letters] = np.arange(1, len(letters) + 1)
+    codes = code[stream]
+    number = codes
+    for _ in range(context):
+        before = np.zeros_like(number)
+        before[1:] = number[:-1]
+        before[bounds[:-1]] = 0
+        joined = before * np.int32(len(letters) + 1) + codes
+        rank = np.zeros(int(joined.max(initial=0)) + 1, np.int32)
+        rank[joined] = 1
+        rank[0] = 1
+        np.cumsum(rank, out=rank)
+        number = rank[joined] - 1
+    sample = np.full(int(number.max(initial=0)) + 1, -1)
+    sample[number] = np.arange(len(number))
+    if len(sample) and sample[0] < 0:  # end marks alone need not occur
+        sample, number = sample[1:], number - 1
+    place = np.arange(len(stream)) - np.repeat(bounds[:-1], np.diff(bounds))
+    return sequences(stream, sample, place, context), number
+
+
 class Restaurants:
     """The contexts of one length: how often each byte follows, and at how many tables."""
 
@@ -133,7 +160,10 @@ def one_byte_model(docs: DataFrame) -> np.ndarray:
         total = np.zeros(1 << 16, np.int64)
         for batch in batches:
             for block in blocks(batch):
-                total += np.bincount(sequences(*byte_stream(split_words(block.column("text"))), 1).astype(np.int64), minlength=1 << 16)
+                stream, bounds = byte_stream(split_words(block.column("text")))
+                before = np.concatenate([[_END], stream[:-1]])
+                before[bounds[:-1]] = _END
+                total += np.bincount(before.astype(np.int64) << 8 | stream, minlength=1 << 16)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["pair", "count"])
 
     rows = docs.where(_training()).select("text").mapInArrow(run, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("n")).collect()
@@ -166,60 +196,63 @@ def score(docs: DataFrame) -> DataFrame:
     dealt, buckets = into_blocks(rows, BLOCK_BYTES)
     by_block = dealt.withColumn("training", F.coalesce(_training(), F.lit(True))).groupBy("block")
 
-    def contents(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Elements, their bounds by text, and the bucket of each distinct element: of words, then of byte sequences."""
+    def contents(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For words and then for byte sequences: the distinct ones, their buckets, the number of each element and the texts' bounds."""
         words = split_words(column(rows, "text"), fold_case=True)
         tokens, bounds = _tokens(words)
-        yield _WORDS, tokens, bounds, lambda keys: keys % np.uint64(buckets)
+        distinct, number = np.unique(tokens, return_inverse=True)
+        yield _WORDS, distinct, (distinct % np.uint64(buckets)).astype(np.int64), number, bounds
         stream, bounds = byte_stream(words)
-        yield _BYTES, sequences(stream, bounds, LEVELS[0]), bounds, lambda keys: mix(keys >> np.uint64(8) & np.uint64((1 << 8 * LEVELS[-1]) - 1)) % np.uint64(buckets)
+        distinct, number = distinct_sequences(stream, bounds, LEVELS[0])
+        shared = distinct >> np.uint64(8) & np.uint64((1 << 8 * LEVELS[-1]) - 1)
+        yield _BYTES, distinct, (mix(shared) % np.uint64(buckets)).astype(np.int64), number, bounds
 
     def ask(rows: pa.Table) -> pa.Table:
         rows, out = in_order(rows), []
-        training = column(rows, "training").to_numpy(zero_copy_only=False)
-        for kind, elements, bounds, bucket in contents(rows):
-            distinct, inverse = np.unique(elements, return_inverse=True)
-            counts = np.bincount(inverse, np.repeat(training, np.diff(bounds)), len(distinct))
-            part = sent(bucket(distinct).astype(np.int64), "bucket", rows.column("block")[0].as_py(), values=distinct, counts=counts.astype(np.uint32))
+        training, block = column(rows, "training").to_numpy(zero_copy_only=False), rows.column("block")[0].as_py()
+        for kind, distinct, bucket, number, bounds in contents(rows):
+            counts = np.bincount(number, np.repeat(training, np.diff(bounds)), len(distinct))
+            parts = [sent(bucket, "bucket", block, values=distinct, counts=counts.astype(np.uint32))]
+            if kind == _WORDS:  # every bucket is asked, so that its totals reach every block
+                silent = np.setdiff1d(np.arange(buckets), bucket)
+                parts.append(pa.table({"bucket": silent, "block": np.full(len(silent), block), "values": pa.array([b""] * len(silent), pa.binary()), "counts": pa.array([b""] * len(silent), pa.binary())}))
+            part = pa.concat_tables(parts)
             out.append(part.append_column("kind", pa.array(np.full(len(part), kind), pa.int32())))
         return pa.concat_tables(out)
 
     def answer(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("block")
-        block, values, counts = received(rows, "block", values=np.uint64, counts=np.uint32)
+        _, values, counts = received(rows, "block", values=np.uint64, counts=np.uint32)
         distinct, inverse = np.unique(values, return_inverse=True)
         totals = np.bincount(inverse, counts, len(distinct)).astype(np.int64)
         kind, bucket = rows.column("kind")[0].as_py(), rows.column("bucket")[0].as_py()
         found = totals if kind == _WORDS else np.log10(probabilities(distinct, totals, top, LEVELS, bucket))
-        out = sent(block, "block", bucket, found=found.astype(np.float32)[inverse])
-        sums = [totals.sum(), (totals > 0).sum()] if kind == _WORDS else [0, 0]
-        for name, value in zip(("kind", "tokens", "types"), (kind, *sums)):
-            out = out.append_column(name, pa.array(np.full(len(out), value), pa.int64()))
-        return out
+        found = found.astype(np.float32)[inverse]
+        ends = np.cumsum([len(x) // 4 for x in rows.column("counts").to_pylist()])
+        pieces = [found[a:b].tobytes() for a, b in zip([0, *ends], ends)]
+        same = {name: np.full(len(rows), value) for name, value in (("bucket", bucket), ("kind", kind), ("tokens", totals.sum()), ("types", (totals > 0).sum()))}
+        return pa.table({"block": rows.column("block"), "found": pa.array(pieces, pa.binary()), **same})
 
     def add_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, out = in_order(rows), {"doc_id": column(in_order(rows), "doc_id"), "held_out": pa.array(~column(in_order(rows), "training").to_numpy(zero_copy_only=False))}
-        for kind, elements, bounds, bucket in contents(rows):
-            distinct, inverse = np.unique(elements, return_inverse=True)
-            own = answers.filter(pa.compute.equal(answers.column("kind"), kind)).sort_by("bucket")
+        rows = in_order(rows)
+        out = {"doc_id": column(rows, "doc_id"), "held_out": pa.array(~column(rows, "training").to_numpy(zero_copy_only=False))}
+        for kind, distinct, bucket, number, bounds in contents(rows):
+            own = answers.filter(pc.equal(answers.column("kind"), kind)).sort_by("bucket")
             found = np.empty(len(distinct), np.float64)
-            found[np.argsort(bucket(distinct), kind="stable")] = next(x for k, x in enumerate(received(own, "bucket", found=np.float32)) if k)
+            found[np.argsort(bucket, kind="stable")] = np.frombuffer(b"".join(own.column("found").to_pylist()), np.float32)
             if kind == _WORDS:
+                tokens, types = pc.sum(own.column("tokens")).as_py(), pc.sum(own.column("types")).as_py()
                 out["n_tokens"] = pa.array(np.diff(bounds), pa.int64())
-                out["n_known"] = pa.array(sums_per_text(found[inverse] > 0, bounds), pa.int64())
-                out["count_score"] = pa.array(sums_per_text(np.log10(found + 1)[inverse], bounds))
+                out["n_known"] = pa.array(sums_per_text(found[number] > 0, bounds), pa.int64())
+                out["train_tokens"] = pa.array(np.full(len(rows), tokens), pa.int64())
+                out["base_score"] = pa.array(sums_per_text(np.log10((found + 1) / (tokens + types + 1))[number], bounds))
             else:
-                out["score"] = pa.array(sums_per_text(found[inverse], bounds))
+                out["score"] = pa.array(sums_per_text(found[number], bounds))
         return pa.table(out)
 
     asked = by_block.applyInArrow(ask, "bucket long, block long, values binary, counts binary, kind int")
-    answers = asked.groupBy("kind", "bucket").applyInArrow(answer, "block long, bucket long, found binary, kind long, tokens long, types long")
-    answers = cut_lineage(answers)
-    size = answers.where(f"kind = {_WORDS}").groupBy("bucket").agg(F.first("tokens").alias("tokens"), F.first("types").alias("types")).agg(F.sum("tokens"), F.sum("types")).first()
-    tokens, types = size[0] or 0, size[1] or 0
-    scored = by_block.cogroup(answers.groupBy("block")).applyInArrow(add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, count_score double, score double")
-    base = F.col("count_score") - F.col("n_tokens") * F.log10(F.lit(float(tokens + types + 1)))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    answers = asked.groupBy("kind", "bucket").applyInArrow(answer, "block long, found binary, bucket long, kind long, tokens long, types long")
+    return by_block.cogroup(answers.groupBy("block")).applyInArrow(add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
