@@ -8,11 +8,11 @@ is two tables:
 * weights: label, bucket, log_prob = ln((S_cj + l) / (T_c + V l)), one row for
   every bucket 0..V-1, used or not.
 
-For scoring, a model whose size (classes x buckets) is below a fixed bound is
-packed once into array constants (:class:`PackedModel`). Scoring is then a
-map-only pass: every row looks up its bucket occurrences in the arrays, so no
-shuffle and no join is needed, in batch and on streams alike. Wider models
-(2^20 word buckets) are scored by :func:`score_sparse`, a join on bucket.
+For scoring, a model with an array of log likelihoods per class is packed once
+into array constants (:class:`PackedModel`). Scoring is then a map-only pass:
+every row looks up its bucket occurrences in the arrays, so no shuffle and no
+join is needed, in batch and on streams alike. Models of 2^20 word buckets are
+stored sparsely and scored by :func:`score_sparse`, a join on bucket.
 """
 
 from __future__ import annotations
@@ -24,11 +24,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on classes x buckets for a model packed into constants.
-MAX_PACKED_CELLS = 4_000_000
-# Upper bound on the number of classes a packed model may have.
-MAX_CLASSES = 64
-
 
 def fit_weighted_nb(docs: DataFrame, weights: DataFrame, num_features: int,
                     smoothing: float = 1.0) -> tuple[DataFrame, DataFrame]:
@@ -67,12 +62,10 @@ def _classes_table(class_docs: DataFrame, sums: DataFrame, num_features: int, la
             .select("label", F.col("n_docs").cast("bigint"), "log_prior", "log_unseen", "t"))
 
 
-def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:
-    """Fetch a small result, failing instead of pulling more than ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what}: more than {max_rows} rows; too large to bring to the driver")
-    return rows
+def best_label(scores: Column, labels: list[float]) -> Column:
+    """The label of the highest score; ties go to the first."""
+    return F.element_at(F.array(*[F.lit(float(x)) for x in labels]),
+                        F.array_position(scores, F.array_max(scores)).cast("int"))
 
 
 def _lookup_sum(table: Column):
@@ -94,13 +87,6 @@ class PackedModel:
     smoothing: float
     feature_kind: str = "char_bigram"
 
-    @staticmethod
-    def check_size(n_classes: int, num_features: int) -> None:
-        if n_classes < 1:
-            raise ValueError("the model has no classes")
-        if n_classes > MAX_CLASSES or n_classes * num_features > MAX_PACKED_CELLS:
-            raise ValueError(f"model of {n_classes} classes x {num_features} buckets is too large to pack")
-
     @classmethod
     def from_saved(cls, saved: DataFrame, model_id: int) -> "PackedModel":
         """Load and validate one model of a saved-models table.
@@ -108,8 +94,7 @@ class PackedModel:
         Fails when the model has no rows, two rows share a label, the settings
         differ between rows, or an array's length differs from num_features.
         """
-        rows = bounded_collect(saved.where(F.col("model_id") == F.lit(int(model_id))), MAX_CLASSES,
-                               f"model {model_id}")
+        rows = saved.where(F.col("model_id") == F.lit(int(model_id))).collect()
         if not rows:
             raise ValueError(f"model {model_id} not found")
         labels = [r["label"] for r in rows]
@@ -121,7 +106,6 @@ class PackedModel:
         if len(widths) != 1 or len(kinds) != 1 or len(smooth) != 1:
             raise ValueError(f"model {model_id} has inconsistent settings")
         width = widths.pop()
-        cls.check_size(len(rows), width)
         for r in rows:
             if r["log_likelihood"] is None or len(r["log_likelihood"]) != width:
                 raise ValueError(f"model {model_id}: array length differs from num_features {width}")
@@ -151,16 +135,12 @@ class PackedModel:
         """
         scores = self.class_scores(F.col(buckets_col))
         df = df.withColumn("scores", F.array(*scores))
-        s = [F.col("scores")[i] for i in range(len(self.labels))]
-        best = F.greatest(*s) if len(s) > 1 else s[0]
-        df = df.withColumn("_best", best)
-        pick = F.coalesce(*[F.when(s[i] == F.col("_best"), F.lit(self.labels[i]))
-                            for i in range(len(self.labels))])
-        df = df.withColumn("prediction", pick.cast("double"))
+        df = df.withColumn("prediction", best_label(F.col("scores"), self.labels))
         if with_posterior:
-            total = sum((F.exp(si - F.col("_best")) for si in s), F.lit(0.0))
+            best = F.array_max("scores")
+            total = F.aggregate("scores", F.lit(0.0), lambda acc, s: acc + F.exp(s - best))
             df = df.withColumn("probability", F.lit(1.0) / total)
-        return df.drop("_best")
+        return df
 
     def to_rows(self) -> list[tuple]:
         """The model in saved-models layout, one tuple per class."""
@@ -179,21 +159,15 @@ def score_sparse(rows: DataFrame, features: DataFrame, classes: DataFrame, weigh
     ``prediction`` (ties to the lowest label) to ``rows``.
 
     The classes table (one row per class) is brought to the driver to shape
-    one column per class; the weights stay distributed and are broadcast only
-    when bounded by ``num_features`` x classes below the packing bound.
+    one column per class; the weights stay distributed.
     """
-    cls_rows = sorted(bounded_collect(classes.select("label", "log_prior", "log_unseen"), MAX_CLASSES,
-                                      "model classes"), key=lambda r: r["label"])
+    cls_rows = sorted(classes.select("label", "log_prior", "log_unseen").collect(), key=lambda r: r["label"])
     if not cls_rows:
         raise ValueError("the model has no classes")
-    if len(cls_rows) > MAX_CLASSES:
-        raise ValueError("too many classes")
     labels = [float(r["label"]) for r in cls_rows]
     wide = weights.groupBy("bucket").agg(*[
         F.max(F.when(F.col("label") == F.lit(lab), F.col("log_prob"))).alias(f"_lp{i}")
         for i, lab in enumerate(labels)])
-    if num_features * len(labels) <= MAX_PACKED_CELLS:
-        wide = F.broadcast(wide)
     joined = features.join(wide, "bucket", "left")
     sums = joined.groupBy(*key_cols).agg(*[
         F.sum(F.col("weight") * F.coalesce(F.col(f"_lp{i}"), F.lit(cls_rows[i]["log_unseen"]))).alias(f"_s{i}")
@@ -201,12 +175,8 @@ def score_sparse(rows: DataFrame, features: DataFrame, classes: DataFrame, weigh
     scored = rows.join(sums, key_cols, "left")
     s = [F.lit(cls_rows[i]["log_prior"]) + F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) for i in range(len(labels))]
     scored = scored.withColumn("scores", F.array(*s))
-    sc = [F.col("scores")[i] for i in range(len(labels))]
-    best = F.greatest(*sc) if len(sc) > 1 else sc[0]
-    scored = scored.withColumn("_best", best)
-    pick = F.coalesce(*[F.when(sc[i] == F.col("_best"), F.lit(labels[i])) for i in range(len(labels))])
-    return (scored.withColumn("prediction", pick.cast("double"))
-            .drop("_best", *[f"_s{i}" for i in range(len(labels))]))
+    return (scored.withColumn("prediction", best_label(F.col("scores"), labels))
+            .drop(*[f"_s{i}" for i in range(len(labels))]))
 
 
 def log_or_neg_inf(x: Column) -> Column:
@@ -237,8 +207,7 @@ def collect_stats(stats: DataFrame, group_cols: tuple[str, ...] = ()) -> dict:
     """
     keys = [*group_cols, "label"]
     # One row per class (and group), each holding at most one cell per bucket.
-    rows = bounded_collect(stats.groupBy(*keys).agg(F.collect_list(F.struct("bucket", "s")).alias("cells")),
-                           MAX_CLASSES * 16, "model statistics")
+    rows = stats.groupBy(*keys).agg(F.collect_list(F.struct("bucket", "s")).alias("cells")).collect()
     return {tuple(r[c] for c in keys): {int(c["bucket"]): float(c["s"]) for c in r["cells"]} for r in rows}
 
 
@@ -246,7 +215,8 @@ def pack_models(stats: dict, num_features: int, smoothings: list[float],
                 feature_kind: str = "char_bigram", group: tuple = ()) -> list[PackedModel]:
     """One packed model per smoothing value from collected statistics of one group."""
     labels = sorted(k[-1] for k in stats if k[:-1] == group)
-    PackedModel.check_size(len(labels), num_features)
+    if not labels:
+        raise ValueError("the model has no classes")
     counts, n_docs = [], []
     for lab in labels:
         cells = stats[(*group, lab)]

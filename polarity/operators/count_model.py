@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 from polarity.operators.bayes import log_or_neg_inf
 
 CLASSES = (0.0, 1.0)
-# A class term table is broadcast when its term domain is bounded (bytes).
-MAX_BROADCAST_TERMS = 1 << 16
 
 
 def class_grid(keys: DataFrame) -> DataFrame:

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from polarity.session import shared_dir
 
-MAX_BLOCK_STATS = 2_000_000
-
 
 def ordered_positions(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None,
                       out_col: str = "pos", num_blocks: int | None = None) -> DataFrame:

@@ -75,21 +75,12 @@ def bigram_classifier(spark: SparkSession, data_dir: str, out_dir: str | None =
      .write.mode("errorifexists").parquet(f"{out_dir}/predictions"))
     written = spark.read.parquet(f"{out_dir}/predictions")
     if preview:
-        print_preview(written)
+        preview_rows(written).show(truncate=False)
     n_train = sum(model.n_docs)
     n_rejected = spark.read.parquet(f"{out_dir}/rejects").count()
     return summarize_accuracy(written, n_train=n_train, n_rejected=n_rejected)
 
 
-def print_preview(predictions: DataFrame, n: int = PREVIEW_ROWS) -> None:
-    """Print the first ``n`` test rows by file_name, line_no with label names."""
-    for r in preview_rows(predictions, n).collect():
-        print("-" * 63)
-        print(f"Text = {r['text']}")
-        print(f"Actual Label = {r['actual']}")
-        print(f"Predicted Label = {r['predicted']}")
-
-
 def preview_rows(predictions: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """First ``n`` rows by file_name, line_no; a top-n, so only n rows leave each task."""
     return (predictions.orderBy("file_name", "line_no").limit(n)

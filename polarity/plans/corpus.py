@@ -36,11 +36,6 @@ def split_rows(spark: SparkSession, data_dir: str, seed: str = BIGRAM_SEED,
     return split_by_key(parsed_rows(spark, data_dir), seed=seed, fraction=fraction)
 
 
-def label_counts(rows: DataFrame) -> DataFrame:
-    """Rows per label."""
-    return rows.groupBy("label").agg(F.count("*").alias("n"))
-
-
 def drop_header_lines(spark: SparkSession, data_dir: str, drop: bool = True) -> DataFrame:
     """Lines without carriage returns and, by default, without header lines."""
     return kept_lines(spark, data_dir, drop=drop)

@@ -8,7 +8,7 @@ the three (or k) rounds run as one plan rather than a driver loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polarity.operators import count_model
@@ -160,8 +160,9 @@ def class_totals(spark: SparkSession, data_dir: str, iteration: int = 0) -> Data
 
 def class_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unsmoothed share of documents per label present."""
-    _, _, _, classes, _ = _all_documents_model(spark, data_dir)
-    return classes.where(F.col("n_docs") > 0).select("label", F.col("n_docs").cast("bigint"), "prior")
+    counts = scan_labeled_folders(spark, data_dir).groupBy("label").agg(F.count("*").alias("n_docs"))
+    share = F.col("n_docs") / F.sum("n_docs").over(Window.partitionBy())  # one row per label
+    return counts.select("label", "n_docs", share.alias("prior"))
 
 
 def smoothed_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

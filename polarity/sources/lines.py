@@ -10,7 +10,7 @@ stay split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polarity.functions.text import strip_one_cr
@@ -24,6 +24,11 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(hpath).toString()).rstrip("/")
 
 
+def _single_slash(path: Column) -> Column:
+    """A local path with one slash after its scheme, where file:/ and file:/// both occur."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
+
 def scan_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file below ``root``: file_name (relative to root), line_no, value.
 
@@ -40,11 +45,11 @@ def scan_lines(spark: SparkSession, root: str) -> DataFrame:
     stats = raw.groupBy("path", "block").agg(F.count("*").alias("_n"), F.min("_rid").alias("_first"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    # One row per file split.
-    lines = raw.join(F.broadcast(offsets.select("path", "block", "_offset", "_first")), ["path", "block"])
-    prefix = base + "/"
-    rel = F.when(F.col("path").startswith(prefix), F.substring(F.col("path"), len(prefix) + 1, 1 << 30)) \
-        .otherwise(F.col("path"))
-    return lines.select(F.expr("url_decode(path)").alias("path"), rel.alias("file_name"),
+    lines = raw.join(offsets.select("path", "block", "_offset", "_first"), ["path", "block"])
+    prefix = _single_slash(F.lit(base + "/"))
+    # Paths are percent-encoded; a plus sign stands for itself.
+    path = _single_slash(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
+    rel = F.when(path.startswith(prefix), F.substring(path, F.length(prefix) + 1, F.length(path))).otherwise(path)
+    return lines.select(rel.alias("file_name"),
                         (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("bigint").alias("line_no"),
-                        strip_one_cr(F.col("value")).alias("value")).drop("path")
+                        strip_one_cr(F.col("value")).alias("value"))

@@ -7,9 +7,9 @@ stored feed until everything available is processed and returns the sink's
 content.
 
 Lateness is ``ingested_at - created_at``. Replays are exact copies of a
-status that arrive later; jobs that count statuses once drop them with
-``dropDuplicatesWithinWatermark`` on status_id, so dedupe state is bounded by
-the watermark delay instead of growing with every id ever seen.
+status that arrive later. Where every status must count once however late it
+comes, its id is kept in the state store, without a watermark that would drop
+rows; the windows alone, which close for good, run under a watermark.
 """
 
 from __future__ import annotations
@@ -26,9 +26,6 @@ from polarity.streaming.sources import feed_table_stream, read_feed_stream
 
 LATE_AFTER = "2 hours"
 LATE_AFTER_SECONDS = 2 * 3600
-# Rows arrive in ingestion order except replays; this bounds how long dedupe
-# state waits for a replay of a status.
-REPLAY_HORIZON = "10 minutes"
 # Event-time watermark on created_at: the lateness bound plus a margin for
 # arrival disorder within a micro-batch.
 EVENT_TIME_DELAY = "2 hours 5 minutes"
@@ -109,19 +106,21 @@ def ingest_feed(spark: SparkSession, landing_dir: str, table_dir: str, checkpoin
 # ---------------------------------------------------------------- late arrivals
 
 def late_arrivals(stream: DataFrame) -> DataFrame:
-    """Distinct statuses that arrived more than two hours after posting."""
+    """Rows that arrived more than two hours after posting, replays included."""
     late = stream.where(delay_seconds() > F.lit(float(LATE_AFTER_SECONDS)))
-    return (late.withWatermark("ingested_at", REPLAY_HORIZON)
-            .dropDuplicatesWithinWatermark(["status_id"])
-            .select("status_id", "created_at", "ingested_at", delay_seconds().alias("delay_seconds")))
+    return late.select("status_id", "created_at", "ingested_at", delay_seconds().alias("delay_seconds"))
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine late messages of the stored feed, read as a stream."""
+    """Quarantine late messages of the stored feed, read as a stream.
+
+    The stream appends every late row and keeps no state; replays are exact
+    copies and are dropped when the quarantine is read.
+    """
     out = out_dir or new_run_dir(spark, "stream_late_arrivals")
     run_to_end(start_append(late_arrivals(feed_table_stream(spark, data_dir)), f"{out}/sink",
                             f"{out}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{out}/sink")
+    return spark.read.parquet(f"{out}/sink").dropDuplicates(["status_id"])
 
 
 # ---------------------------------------------------------------- windows
@@ -157,10 +156,10 @@ def distinct_users_per_hour(stream: DataFrame, lg_k: int = 14) -> DataFrame:
 
     Each hour keeps a DataSketches HLL sketch in state, not the user ids: it
     stores exact coupons while an hour has few authors and 2^lg_k registers
-    (about 0.8% relative error at lg_k 14) once it has many.
+    (about 0.8% relative error at lg_k 14) once it has many. With one sketch
+    per hour the state stays small, so no watermark drops rows.
     """
-    counted = on_time(stream).withWatermark("created_at", EVENT_TIME_DELAY)
-    return (counted.groupBy(F.window("created_at", "1 hour").alias("w"))
+    return (on_time(stream).groupBy(F.window("created_at", "1 hour").alias("w"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("users_estimate"))
             .select(F.col("w.start").alias("hour_start"), "users_estimate"))
 
@@ -180,13 +179,11 @@ def approx_distinct_users_per_hour(spark: SparkSession, data_dir: str,
 def user_sentiment(stream: DataFrame, model: PackedModel) -> DataFrame:
     """Running per-author counts of positive, negative and all English messages.
 
-    Replays are dropped with a watermark on ingested_at: rows arrive in
-    ingestion order, so a row older than the watermark can only be a replay.
+    Every status counts once, in whatever order the feed delivers it.
     Aggregation is partial per micro-batch before the shuffle, so a very
     active account is collapsed map-side.
     """
-    msgs = (english(stream).withWatermark("ingested_at", REPLAY_HORIZON)
-            .dropDuplicatesWithinWatermark(["status_id"]))
+    msgs = english(stream).dropDuplicates(["status_id"])
     scored = score_texts(msgs.select("status_id", "user_id", "text"), model)
     return (scored.groupBy("user_id")
             .agg(F.count_if(F.col("prediction") == 1.0).alias("n_positive"),

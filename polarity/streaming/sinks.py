@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,9 +65,8 @@ def start_changelog(stream: DataFrame, table_dir: str, checkpoint_dir: str, avai
 def latest_per_key(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
     """The newest version of every key in a changelog table."""
     log = spark.read.parquet(table_dir)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (log.withColumn("_rank", F.row_number().over(newest))
-            .where(F.col("_rank") == 1).drop("_rank", "batch_id"))
+    rest = [c for c in log.columns if c not in (*keys, "batch_id")]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("_new")).select(*keys, "_new.*")
 
 
 def run_to_end(query: StreamingQuery) -> None:
