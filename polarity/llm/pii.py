@@ -151,9 +151,14 @@ def listed(spans) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def count_of(spans: str, kind: str) -> F.Column:
+    """Number of spans of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in all documents: counts by kind, a digest of the plain kinds and the list of all spans."""
     found = detect(spark.read.parquet(table_path(data_dir, "documents")))
-    count = {f"n_{kind}": F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long") for kind in _ALWAYS}
     plain = F.filter("spans", lambda s: s["kind"].isin(_ALWAYS))
-    return found.select("doc_id", *(c.alias(n) for n, c in count.items()), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    counts = [count_of("spans", kind).alias(f"n_{kind}") for kind in _ALWAYS]
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
@@ -111,6 +112,15 @@ def test_personal_data_frames(docs, texts):
     assert pii.redact(docs).columns == docs.columns and {r.text for r in pii.redact(docs).collect()} == set(texts)
 
 
+def test_personal_data_counts(spark, tmp_path):
+    text = "a@b.cc, x@y.zz 10.0.0.1"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = _by_id(pii.personal_data(spark, str(tmp_path)))
+    assert (found[1].n_email, found[1].n_ip, found[1].n_card, found[1].n_phone) == (2, 1, 0, 0)
+    assert found[1].spans == "email:0:6,email:8:14,ip:15:23" and found[2].spans == ""
+    assert found[1].base_sha256 == hashlib.sha256(found[1].spans.encode()).hexdigest()
+
+
 def test_substring_dedup(docs, texts, no_docs):
     found, seen = _by_id(substring_dedup.remove_repeats(docs)), set()
     for k, text in enumerate(texts):
