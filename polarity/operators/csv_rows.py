@@ -34,13 +34,14 @@ def _trim_ws(c: Column) -> Column:
 def header_value(lines: DataFrame) -> str | None:
     """The header: the value (carriage return removed) of line 1 of the first file.
 
-    Files are ordered by name in binary order. Only the line-1 rows are read
-    (the filter reaches the Parquet scan) and a single string comes back.
+    Files are ordered by name in binary order. The first name is found without
+    reading any text; the filter on that name then skips the other files' text.
     """
-    row = (lines.where(F.col("line_no") == 1)
-           .agg(F.min_by(strip_one_cr(F.col("value")), F.col("file_name")).alias("header"))
-           .first())
-    return None if row is None else row["header"]
+    first_lines = lines.where(F.col("line_no") == 1)
+    name = first_lines.agg(F.min("file_name")).first()[0]
+    if name is None:
+        return None
+    return first_lines.where(F.col("file_name") == name).agg(F.min(strip_one_cr(F.col("value")))).first()[0]
 
 
 def drop_header(lines: DataFrame, drop: bool = True) -> DataFrame:
@@ -81,6 +82,15 @@ def with_reference_fields(lines: DataFrame) -> DataFrame:
             .withColumn("text", F.when(ok, F.get(F.col("fields"), 3))))
 
 
+def judged_lines(kept_lines: DataFrame) -> DataFrame:
+    """Every line with its status: parsed columns if it is ``ok``, else its value.
+
+    Jobs that need both rows and rejects write this once and read it for each.
+    """
+    value = F.when(F.col("status") != "ok", F.col("value")).alias("value")
+    return with_reference_fields(kept_lines).select(*PARSED_COLUMNS, "status", value)
+
+
 PARSED_COLUMNS = ["file_name", "line_no", "doc_key", "label", "source", "text"]
 
 

@@ -1,15 +1,15 @@
 """Feature extraction: hashed bigram and word counts, IDF, TF-IDF, byte histograms.
 
 Every feature table is long and sparse: one row per (row, bucket) with a
-positive count. Aggregations run with map-side partial aggregation, so the
-shuffle carries at most one row per distinct (row, bucket) per partition.
+positive count. Values are counted inside their row, so no feature table needs
+a shuffle and its rows are never more than the distinct values of each text.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polarity.functions.hashing import WORD_BUCKETS, word_bucket
@@ -45,26 +45,47 @@ def with_bigram_buckets(rows: DataFrame, num_features: int = 1000, text_col: str
             .drop("_cp", "_u"))
 
 
+def value_counts(values: Column, name: str = "bucket", count: str = "count") -> Column:
+    """(value, count) pairs of an array without nulls, in ascending value order.
+
+    The sorted array is cut where neighbours differ, which is linear after the
+    sort and needs no shuffle.
+    """
+    s = F.sort_array(values)
+    n = F.size(s)
+    before = F.concat(F.array(F.lit(None)), F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
+    is_first = F.zip_with(before, s, lambda p, x: ~p.eqNullSafe(x))
+    distinct = F.filter(F.zip_with(is_first, s, lambda f, x: F.when(f, x)), lambda x: x.isNotNull())
+    starts = F.filter(F.transform(is_first, lambda f, i: F.when(f, i)), lambda i: i.isNotNull())
+    ends = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(n))
+    pairs = F.arrays_zip(distinct.alias("v"), F.zip_with(starts, ends, lambda a, b: (b - a).cast("bigint")).alias("c"))
+    return F.when(n > 0, F.transform(pairs, lambda p: F.struct(p["v"].alias(name), p["c"].alias(count)))).otherwise(
+        F.transform(F.slice(s, 1, 0), lambda x: F.struct(x.alias(name), F.lit(0).cast("bigint").alias(count))))
+
+
+def exploded_counts(rows: DataFrame, keys: tuple[str, ...] | list[str], counts_col: str) -> DataFrame:
+    """One row per (value, count) pair of ``counts_col``, with the key columns."""
+    return (rows.select(*keys, F.explode_outer(counts_col).alias("_pair"))
+            .where(F.col("_pair").isNotNull()).select(*keys, "_pair.*"))
+
+
 def hashed_bigram_tf(rows: DataFrame, num_features: int = 1000,
                      key_cols: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Raw bigram counts per row and bucket; colliding bigrams add up."""
-    exploded = (with_bigram_buckets(rows, num_features)
-                .select(*key_cols, F.explode_outer("buckets").alias("bucket"))
-                .where(F.col("bucket").isNotNull()))
-    return exploded.groupBy(*key_cols, "bucket").agg(F.count("*").alias("count"))
+    counted = with_bigram_buckets(rows, num_features).select(*key_cols, value_counts(F.col("buckets")).alias("_counts"))
+    return exploded_counts(counted, key_cols, "_counts")
+
+
+def with_word_counts(rows: DataFrame, num_features: int = WORD_BUCKETS, out_col: str = "counts") -> DataFrame:
+    """Add the text's word counts as (bucket, count) pairs (bucket = hash32(word) mod 2^20)."""
+    return (rows.withColumn("_b", F.transform(word_tokens(F.col("text")), lambda w: word_bucket(w, num_features)))
+            .withColumn(out_col, value_counts(F.col("_b"))).drop("_b"))
 
 
 def hashed_word_tf(rows: DataFrame, num_features: int = WORD_BUCKETS,
                    key_cols: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Raw word counts per row in 2^20 hash buckets (hash32(word) mod 2^20).
-
-    Words are exploded first, so the MD5 bucket runs as a plain column
-    expression inside whole-stage code generation.
-    """
-    words = (rows.select(*key_cols, F.explode_outer(word_tokens(F.col("text"))).alias("_w"))
-             .where(F.col("_w").isNotNull()))
-    return (words.select(*key_cols, word_bucket(F.col("_w"), num_features).alias("bucket"))
-            .groupBy(*key_cols, "bucket").agg(F.count("*").alias("count")))
+    """Raw word counts per row in 2^20 hash buckets (hash32(word) mod 2^20)."""
+    return exploded_counts(with_word_counts(rows, num_features), key_cols, "counts")
 
 
 def idf_fit(tf: DataFrame, n_rows: int) -> DataFrame:
@@ -73,9 +94,13 @@ def idf_fit(tf: DataFrame, n_rows: int) -> DataFrame:
     ``tf`` has one row per (row, bucket). A bucket absent from the result has
     idf ln(m + 1); there is no minimum document frequency.
     """
-    m = float(n_rows)
-    return (tf.groupBy("bucket").agg(F.count("*").alias("df"))
-            .withColumn("idf", F.log((F.lit(m) + 1.0) / (F.col("df") + 1.0)))
+    return with_idf(tf.groupBy("bucket").agg(F.count("*").alias("df")), n_rows)
+
+
+def with_idf(document_counts: DataFrame, n_rows: int) -> DataFrame:
+    """Add ``idf`` and ``n_docs`` to a table of buckets and their document counts ``df``."""
+    return (document_counts
+            .withColumn("idf", F.log((F.lit(float(n_rows)) + 1.0) / (F.col("df") + 1.0)))
             .withColumn("n_docs", F.lit(int(n_rows)).cast("bigint")))
 
 
@@ -99,11 +124,14 @@ def byte_terms(docs: DataFrame) -> DataFrame:
     return docs.withColumn("terms", byte_hex_tokens(F.col("content")))
 
 
+def with_byte_counts(docs: DataFrame) -> DataFrame:
+    """Add ``counts``: the content's byte histogram as (term, n) pairs."""
+    return byte_terms(docs).withColumn("counts", value_counts(F.col("terms"), "term", "n")).drop("terms")
+
+
 def doc_term_counts(docs: DataFrame) -> DataFrame:
     """Exact byte histogram per document: path, label, term, n. Empty documents have no rows."""
-    exploded = (byte_terms(docs).select("path", "label", F.explode_outer("terms").alias("term"))
-                .where(F.col("term").isNotNull()))
-    return exploded.groupBy("path", "label", "term").agg(F.count("*").alias("n"))
+    return exploded_counts(with_byte_counts(docs), ["path", "label"], "counts")
 
 
 def bucket_collisions(rows: DataFrame, num_features: int = 1000) -> DataFrame:

@@ -19,8 +19,9 @@ from polarity.operators.bayes import DOC_MARKER, PackedModel, collect_stats, has
 from polarity.operators.csv_rows import label_name
 from polarity.operators.features import bucket_collisions as _bucket_collisions
 from polarity.operators.features import hashed_bigram_tf as _hashed_bigram_tf
-from polarity.operators.features import with_bigram_buckets
-from polarity.plans.corpus import parsed_rows, rejected_lines, split_rows
+from polarity.operators.features import value_counts, with_bigram_buckets
+from polarity.operators.splits import train_test_split
+from polarity.plans.corpus import parse_once, parsed_rows, split_rows
 from polarity.session import cut_lineage, new_run_dir
 from polarity.sources.models import model_frame, save_packed_model
 
@@ -57,20 +58,21 @@ def bigram_classifier(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Train, evaluate and save the bigram classifier; return the one-row summary.
 
     Writes, under ``out_dir`` (a fresh folder below the shared checkpoint
-    folder by default): ``rejects`` (file_name, line_no, value, reason),
+    folder by default): ``lines`` (every line, parsed once for all later
+    steps), ``rejects`` (file_name, line_no, value, reason),
     ``model`` (saved-models layout with feature settings), ``model_weights``
     (label, bucket, log_prob), ``predictions`` (file_name, line_no, key,
     label, prediction, text). Prints the first 10 test rows by file_name,
     line_no. Returns n_train, n_test, n_rejected, n_correct, accuracy.
     """
     out_dir = out_dir or new_run_dir(spark, "bigram_classifier")
-    rejected_lines(spark, data_dir).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
-    model = bigram_model(spark, data_dir, num_features, smoothing)
+    rows = train_test_split(parse_once(spark, data_dir, out_dir))
+    model = fit_bigram_models(rows.where(F.col("is_train")), num_features, (smoothing,))[0]
     save_packed_model(spark, model, f"{out_dir}/model")
     (model_frame(spark, model)
      .select("label", F.posexplode("log_likelihood").alias("bucket", "log_prob"))
      .write.mode("errorifexists").parquet(f"{out_dir}/model_weights"))
-    preds = holdout_predictions(spark, data_dir, model)
+    preds = model.score(with_bigram_buckets(rows.where(~F.col("is_train")), num_features))
     (preds.select("file_name", "line_no", F.col("doc_key").alias("key"), "label", "prediction", "text")
      .write.mode("errorifexists").parquet(f"{out_dir}/predictions"))
     written = spark.read.parquet(f"{out_dir}/predictions")
@@ -234,22 +236,7 @@ def labeled_features(spark: SparkSession, data_dir: str, num_features: int = NUM
 
     One row per parsed line: file_name, line_no, label, features (array of
     bucket, count pairs in bucket order; empty for text without bigrams), text.
-    Counts come from a run-length pass over the row's sorted buckets, linear
-    in the text and without a shuffle.
+    Counts are made inside the row, without a shuffle.
     """
     rows = with_bigram_buckets(parsed_rows(spark, data_dir), num_features)
-    return rows.select("file_name", "line_no", "label", run_length_counts("buckets").alias("features"), "text")
-
-
-def run_length_counts(col: str):
-    """(value, count) pairs of an int array, in ascending value order."""
-    s = F.array_sort(F.col(col))
-    n = F.size(s)
-    prev = F.concat(F.array(F.lit(-1)), F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
-    starts_flag = F.zip_with(prev, s, lambda p, x: p != x)
-    values = F.filter(F.zip_with(starts_flag, s, lambda f, x: F.when(f, x)), lambda x: x.isNotNull())
-    starts = F.filter(F.transform(starts_flag, lambda f, i: F.when(f, i).otherwise(F.lit(-1))), lambda i: i >= 0)
-    ends = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(n))
-    counts = F.zip_with(starts, ends, lambda a, b: (b - a).cast("bigint"))
-    pairs = F.zip_with(values, counts, lambda v, c: F.struct(v.alias("bucket"), c.alias("count")))
-    return F.when(n > 0, pairs).otherwise(F.array().cast("array<struct<bucket:int,count:bigint>>"))
+    return rows.select("file_name", "line_no", "label", value_counts(F.col("buckets")).alias("features"), "text")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarity.operators.csv_rows import drop_header, parse_labeled_rows, parse_rejects
+from polarity.operators.csv_rows import PARSED_COLUMNS, drop_header, judged_lines, parse_labeled_rows, parse_rejects
 from polarity.operators.splits import train_test_split as split_by_key
 from polarity.sources.tables import read_post_lines
 
@@ -30,6 +30,19 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_rejects(kept_lines(spark, data_dir))
 
 
+def parse_once(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Parse the corpus a single time and return its accepted rows.
+
+    Writes ``out_dir/lines`` (every line with its status) and, from it,
+    ``out_dir/rejects`` (file_name, line_no, value, reason).
+    """
+    judged_lines(kept_lines(spark, data_dir)).write.mode("errorifexists").parquet(f"{out_dir}/lines")
+    lines = spark.read.parquet(f"{out_dir}/lines")
+    (lines.where(F.col("status") != "ok").select("file_name", "line_no", "value", F.col("status").alias("reason"))
+     .write.mode("errorifexists").parquet(f"{out_dir}/rejects"))
+    return lines.where(F.col("status") == "ok").select(*PARSED_COLUMNS)
+
+
 def split_rows(spark: SparkSession, data_dir: str, seed: str = BIGRAM_SEED,
                fraction: float = BIGRAM_TRAIN_FRACTION) -> DataFrame:
     """Parsed rows with ``is_train`` from the seeded key hash."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from polarity.operators import count_model
 from polarity.operators.features import doc_term_counts as _doc_term_counts
-from polarity.operators.features import byte_terms
+from polarity.operators.features import byte_terms, exploded_counts, with_byte_counts
 from polarity.operators.splits import contiguous_split as _contiguous_split
 from polarity.operators.splits import fold_rotation as _fold_rotation
 from polarity.operators.splits import kfold_assignments
@@ -65,14 +65,24 @@ def _rounds(spark: SparkSession, n: int) -> DataFrame:
 def byte_histograms(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Byte histograms and byte lengths per document, written once and shared.
 
-    Returns (hist: path, term, n) and (lengths: path, length); documents
-    without content have length 0 and no histogram rows.
+    The written table has one row per document. Returns (hist: path, term, n)
+    and (lengths: path, length); documents without content have length 0 and
+    no histogram rows.
     """
-    hist = cut_lineage(_doc_term_counts(docs).select("path", "term", "n"))
-    sums = hist.groupBy("path").agg(F.sum("n").alias("length"))
-    lengths = (docs.select("path").join(sums, "path", "left")
-               .select("path", F.coalesce(F.col("length"), F.lit(0)).cast("bigint").alias("length")))
-    return hist, lengths
+    counted = cut_lineage(with_byte_counts(docs).select(
+        "path", F.octet_length("content").cast("bigint").alias("length"), "counts"))
+    return exploded_counts(counted, ["path"], "counts"), counted.select("path", "length")
+
+
+def training_sums(train: DataFrame, hist: DataFrame) -> DataFrame:
+    """Term counts per round and class: iteration, label, term, n.
+
+    Documents that train in the same rounds are summed together first, so a
+    histogram is read once and not copied for every round.
+    """
+    rounds = train.groupBy("path", "label").agg(F.sort_array(F.collect_set("iteration")).alias("rounds"))
+    sums = rounds.join(hist, "path").groupBy("label", "rounds", "term").agg(F.sum("n").alias("n"))
+    return sums.select(F.explode("rounds").alias("iteration"), "label", "term", "n")
 
 
 def evaluate_rounds(spark: SparkSession, docs: DataFrame, assignments: DataFrame,
@@ -88,8 +98,7 @@ def evaluate_rounds(spark: SparkSession, docs: DataFrame, assignments: DataFrame
     rounds = _rounds(spark, n_rounds)
     train = assignments.where(F.col("is_train"))
     test = assignments.where(~F.col("is_train"))
-    train_hist = train.select("iteration", "path", "label").join(hist, "path").drop("path")
-    classes, terms = count_model.fit(train_hist, train.select("iteration", "label"), rounds)
+    classes, terms = count_model.fit(training_sums(train, hist), train.select("iteration", "label"), rounds)
     classes, terms = cut_lineage(classes), cut_lineage(terms)
     test_docs = test.select("iteration", "path", "label").join(lengths, "path")
     test_hist = test.select("iteration", "path").join(hist, "path")

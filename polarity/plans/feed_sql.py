@@ -55,20 +55,6 @@ SELECT DISTINCT status_id, created_at, ingested_at,
 FROM status_feed WHERE ingested_at - created_at > INTERVAL 2 HOUR
 """
 
-STREAM_SENTIMENT_WINDOWS_SQL = """
-WITH models AS (SELECT * FROM saved_models WHERE model_id = 1002),
-msgs AS (
-  SELECT row_number() OVER () AS rid, *
-  FROM (SELECT DISTINCT ON (status_id) * FROM status_feed
-        WHERE lang = 'en' AND text IS NOT NULL AND ingested_at - created_at <= INTERVAL 2 HOUR)
-),
-""" + SAVED_SCORES_CTE + """
-SELECT time_bucket(INTERVAL 10 MINUTE, x.created_at) AS window_start,
-       time_bucket(INTERVAL 10 MINUTE, x.created_at) + INTERVAL 10 MINUTE AS window_end,
-       p.prediction, count(*)::BIGINT AS n_statuses
-FROM msgs x JOIN predicted p USING (rid) GROUP BY 1, 2, 3
-"""
-
 STREAM_USER_SENTIMENT_SQL = """
 WITH models AS (SELECT * FROM saved_models WHERE model_id = 1002),
 msgs AS (

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from polarity.functions.hashing import WORD_BUCKETS
 from polarity.operators.bayes import score_sparse, weighted_nb_from_sums
+from polarity.operators.features import exploded_counts, with_idf, with_word_counts
 from polarity.operators.features import hashed_word_tf as _hashed_word_tf
 from polarity.operators.features import idf_fit as _idf_fit
 from polarity.operators.features import tfidf as _tfidf
 from polarity.operators.indexing import ordered_positions
-from polarity.plans.corpus import TFIDF_SEED, TFIDF_TRAIN_FRACTION, parsed_rows, rejected_lines, split_rows
+from polarity.operators.splits import train_test_split
+from polarity.plans.corpus import TFIDF_SEED, TFIDF_TRAIN_FRACTION, parse_once, parsed_rows, split_rows
 from polarity.session import new_run_dir
 
 KEYS = ["file_name", "line_no"]
@@ -85,33 +87,41 @@ def join_labels_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.join(weights, "row_idx").select("row_idx", "label", "bucket", "weight")
 
 
+def bucket_idf(stats: DataFrame, n_rows: int) -> DataFrame:
+    """IDF from per-class bucket statistics (bucket, df) over ``n_rows`` rows: bucket, df, idf, n_docs."""
+    return with_idf(stats.groupBy("bucket").agg(F.sum("df").alias("df")), n_rows)
+
+
 def evaluate_tfidf(spark: SparkSession, data_dir: str, idf_from: str = "self",
                    out_dir: str | None = None) -> DataFrame:
     """Fit on the training rows, score the test rows, return the one-row summary.
 
-    Writes the rejected lines, the training IDF, the per-class bucket sums
-    and the model (classes and observed weights) under ``out_dir``. Row counts
-    per side and class come from one small aggregation; the training words
-    are read twice (IDF, then weighted sums) and the sums, bounded by classes
-    x buckets, are written once and reused for both model tables.
+    Writes the rejected lines, the word counts, the training IDF and the model
+    (classes and observed weights) under ``out_dir``. The corpus is parsed once
+    and words are counted once, inside their row. A single aggregation per
+    side, class and bucket then gives both IDFs and the weighted sums, because
+    a bucket's weights sum to its count times its IDF.
     """
     out = out_dir or new_run_dir(spark, "tfidf_classifier")
-    rejected_lines(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/rejects")
-    rows = tfidf_split(spark, data_dir)
-    train = rows.where(F.col("is_train"))
-    test = rows.where(~F.col("is_train"))
+    rows = train_test_split(parse_once(spark, data_dir, out), seed=TFIDF_SEED, fraction=TFIDF_TRAIN_FRACTION)
+    (with_word_counts(rows).select(*KEYS, "label", "is_train", "counts")
+     .write.mode("errorifexists").parquet(f"{out}/counts"))
+    rows = spark.read.parquet(f"{out}/counts")
     sizes = rows.groupBy("is_train", "label").agg(F.count("*").alias("n")).collect()
     m_train = sum(r["n"] for r in sizes if r["is_train"])
     m_test = sum(r["n"] for r in sizes if not r["is_train"])
     class_docs = spark.createDataFrame([(float(r["label"]), int(r["n"])) for r in sizes if r["is_train"]],
                                        "label double, n_docs long")
-    _idf_fit(word_tf(train), m_train).write.mode("errorifexists").parquet(f"{out}/idf")
+    (exploded_counts(rows, ["is_train", "label"], "counts").groupBy("is_train", "label", "bucket")
+     .agg(F.count("*").alias("df"), F.sum("count").alias("n"))
+     .write.mode("errorifexists").parquet(f"{out}/bucket_stats"))
+    stats = spark.read.parquet(f"{out}/bucket_stats")
+    train_stats = stats.where(F.col("is_train"))
+    bucket_idf(train_stats, m_train).write.mode("errorifexists").parquet(f"{out}/idf")
     idf_train = spark.read.parquet(f"{out}/idf")
-    (_tfidf(word_tf(train), idf_train, m_train)
-     .groupBy("label", "bucket").agg(F.sum("weight").cast("double").alias("s"))
-     .write.mode("errorifexists").parquet(f"{out}/model_sums"))
-    classes, weights = weighted_nb_from_sums(class_docs, spark.read.parquet(f"{out}/model_sums"),
-                                             WORD_BUCKETS, 1.0)
+    sums = (train_stats.join(idf_train.select("bucket", "idf"), "bucket")
+            .select("label", "bucket", (F.col("n") * F.col("idf")).alias("s")))
+    classes, weights = weighted_nb_from_sums(class_docs, sums, WORD_BUCKETS, 1.0)
     classes.write.mode("errorifexists").parquet(f"{out}/model_classes")
     weights.write.mode("errorifexists").parquet(f"{out}/model_weights")
     classes = spark.read.parquet(f"{out}/model_classes")
@@ -119,8 +129,9 @@ def evaluate_tfidf(spark: SparkSession, data_dir: str, idf_from: str = "self",
     if idf_from == "train":
         idf_test, m_idf = idf_train, m_train
     else:
-        idf_test, m_idf = _idf_fit(word_tf(test), m_test), m_test
-    test_weights = _tfidf(word_tf(test), idf_test, m_idf).select(*KEYS, "bucket", "weight")
+        idf_test, m_idf = bucket_idf(stats.where(~F.col("is_train")), m_test), m_test
+    test = rows.where(~F.col("is_train"))
+    test_weights = _tfidf(exploded_counts(test, KEYS, "counts"), idf_test, m_idf).select(*KEYS, "bucket", "weight")
     scored = score_sparse(test.select(*KEYS, "label"), test_weights, classes, weights, KEYS, WORD_BUCKETS)
     return (scored.agg(F.count("*").alias("n_test"),
                        F.count_if(F.col("prediction") == F.col("label")).alias("n_correct"))

@@ -16,9 +16,12 @@ DEFAULT_ROOT = "file:/corpora/reviews"
 
 
 def read_folder_files(spark: SparkSession, root: str) -> DataFrame:
-    """All files below ``root`` in binaryFile layout (zero-length files included)."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-            .select("path", "modification_time", "length", "content"))
+    """The files in ``root/pos`` and ``root/neg`` in binaryFile layout.
+
+    Spark's file source skips zero-length files; a table in this layout may hold them.
+    """
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root.rstrip('/')}/{{pos,neg}}/*")
+            .select("path", F.col("modificationTime").alias("modification_time"), "length", "content"))
 
 
 def scan_labeled_folders(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Each ``start_*`` function builds and starts a query on any feed stream and
 returns the running :class:`StreamingQuery` (5-second micro-batches by
-default). Each job function of (spark, data_dir) runs its query over the
-stored feed until everything available is processed and returns the sink's
-content.
+default). The other job functions run their query until everything available
+is processed and return the sink's content.
 
 Lateness is ``ingested_at - created_at``. Replays are exact copies of a
 status that arrive later. Where every status must count once however late it
@@ -21,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from polarity.operators.bayes import PackedModel
 from polarity.plans.saved import DEFAULT_MODEL_ID, saved_model, score_texts
 from polarity.session import new_run_dir
-from polarity.streaming.sinks import latest_per_key, run_to_end, start_append, start_changelog, start_console
+from polarity.streaming.sinks import latest_per_key, run_to_end, run_until_idle, start_append, start_changelog, start_console
 from polarity.streaming.sources import feed_table_stream, read_feed_stream
 
 LATE_AFTER = "2 hours"
@@ -67,11 +66,14 @@ def start_stream_preview(stream: DataFrame, model: PackedModel, num_rows: int =
 
 def stream_classifier(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID,
                       out_dir: str | None = None) -> DataFrame:
-    """Score the stored feed as a stream with a saved model and return the sink."""
+    """Score the stored feed as a stream with a saved model and return the sink.
+
+    The scorer runs as it does on a live feed, in 5-second micro-batches, and
+    stops once it has caught up.
+    """
     out = out_dir or new_run_dir(spark, "stream_classifier")
     model = saved_model(spark, data_dir, model_id)
-    run_to_end(start_stream_classifier(feed_table_stream(spark, data_dir), model,
-                                       f"{out}/sink", f"{out}/checkpoint", available_now=True))
+    run_until_idle(start_stream_classifier(feed_table_stream(spark, data_dir), model, f"{out}/sink", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/sink").select("status_id", "text", "prediction")
 
 
@@ -97,9 +99,9 @@ def start_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str,
 
 def ingest_feed(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                 max_files_per_trigger: int = 4) -> DataFrame:
-    """Ingest every file now in ``landing_dir`` into ``table_dir`` and return the table."""
+    """Ingest every file now in ``landing_dir`` into ``table_dir``, in 5-second micro-batches, and return the table."""
     stream = read_feed_stream(spark, landing_dir, max_files_per_trigger)
-    run_to_end(start_ingest(stream, table_dir, checkpoint_dir, available_now=True))
+    run_until_idle(start_ingest(stream, table_dir, checkpoint_dir))
     return spark.read.parquet(table_dir)
 
 
@@ -140,15 +142,17 @@ def sentiment_windows(stream: DataFrame, model: PackedModel, window: str = "10 m
                     "prediction", "n_statuses"))
 
 
-def stream_sentiment_windows(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID,
-                             out_dir: str | None = None) -> DataFrame:
-    """Ten-minute sentiment counts over the stored feed, read as a stream."""
-    out = out_dir or new_run_dir(spark, "stream_sentiment_windows")
-    model = saved_model(spark, data_dir, model_id)
-    run_to_end(start_changelog(sentiment_windows(feed_table_stream(spark, data_dir), model),
-                               f"{out}/changelog", f"{out}/checkpoint", available_now=True))
-    return latest_per_key(spark, f"{out}/changelog", ["window_start", "prediction"]).select(
-        "window_start", "window_end", "prediction", F.col("n_statuses").cast("bigint"))
+def final_sentiment_windows(spark: SparkSession, source: str, model: PackedModel, out_dir: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Write every closed window of the feed in ``source`` once and return them.
+
+    A window is written when the watermark passes its end, so the newest
+    windows wait in the state for later messages. Files must arrive in the
+    order of ingestion; ``max_files_per_trigger`` bounds each micro-batch.
+    """
+    windows = sentiment_windows(read_feed_stream(spark, source, max_files_per_trigger), model)
+    run_to_end(start_append(windows, f"{out_dir}/sink", f"{out_dir}/checkpoint", available_now=True))
+    return spark.read.parquet(f"{out_dir}/sink")
 
 
 def distinct_users_per_hour(stream: DataFrame, lg_k: int = 14) -> DataFrame:

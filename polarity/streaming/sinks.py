@@ -69,6 +69,14 @@ def latest_per_key(spark: SparkSession, table_dir: str, keys: list[str]) -> Data
     return log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("_new")).select(*keys, "_new.*")
 
 
+def run_until_idle(query: StreamingQuery) -> None:
+    """Let a query with timed micro-batches catch up with its source, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()

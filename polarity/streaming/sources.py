@@ -26,11 +26,6 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def feed_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feed table of ``data_dir`` read as a stream.
-
-    A stored table arrives as a few large files, so each micro-batch is
-    spread over the cluster's cores before the per-message work.
-    """
-    stream = read_feed_stream(spark, exact_glob(table_path(data_dir, "status_feed")))
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+def feed_table_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 200) -> DataFrame:
+    """The stored feed table of ``data_dir`` read as a stream, so many files per micro-batch."""
+    return read_feed_stream(spark, exact_glob(table_path(data_dir, "status_feed")), max_files_per_trigger)

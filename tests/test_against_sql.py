@@ -39,7 +39,6 @@ CASES = [
     ("batch_score_feed", feed.batch_score_feed, feed_sql.BATCH_SCORE_FEED_SQL),
     ("stream_classifier", jobs.stream_classifier, feed_sql.STREAM_CLASSIFIER_SQL),
     ("stream_late_arrivals", jobs.stream_late_arrivals, feed_sql.STREAM_LATE_ARRIVALS_SQL),
-    ("stream_sentiment_windows", jobs.stream_sentiment_windows, feed_sql.STREAM_SENTIMENT_WINDOWS_SQL),
     ("stream_user_sentiment", jobs.stream_user_sentiment, feed_sql.STREAM_USER_SENTIMENT_SQL),
     ("hashed_word_tf", tfidf.hashed_word_tf, tfidf_sql.HASHED_WORD_TF_SQL),
     ("idf_fit", tfidf.idf_fit, tfidf_sql.IDF_FIT_SQL),
@@ -76,7 +75,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "parse_labeled_rows", "parse_rejects", "corpus_validation_report", "bigram_classifier", "tfidf_classifier",
     "stream_classifier", "stream_user_sentiment", "cross_validate", "strict_decision", "char_bigrams",
     "word_tokens", "tfidf_classifier_train_idf", "hash_fold_cross_validate", "class_report",
-    "compare_saved_models", "stream_sentiment_windows", "top_words_per_class", "filter_correct",
+    "compare_saved_models", "top_words_per_class", "filter_correct",
     "smoothing_sweep", "lookup_with_unknown", "row_index"}]
 
 
