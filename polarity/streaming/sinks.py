@@ -2,7 +2,7 @@
 
 * Append-only results go to the Parquet file sink, whose commit log gives
   exactly-once files across restarts.
-* Results that change (running totals, open windows) are written as an
+* Results that change (running totals) are written as an
   idempotent changelog: each micro-batch overwrites its own ``batch_id``
   folder, so a retried batch replaces itself, and readers take the latest
   version of every key.
