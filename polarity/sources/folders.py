@@ -2,7 +2,7 @@
 
 Files are read with Spark's ``binaryFile`` source (path, modification_time,
 length, content), or taken from a table in that layout. The folder is the
-label; deeper folders and other folders are skipped, empty files are kept.
+label; deeper folders and other folders are skipped.
 """
 
 from __future__ import annotations
