@@ -44,18 +44,18 @@ def header_value(lines: DataFrame) -> str | None:
     return first_lines.where(F.col("file_name") == name).agg(F.min(strip_one_cr(F.col("value")))).first()[0]
 
 
-def drop_header(lines: DataFrame, drop: bool = True) -> DataFrame:
+def drop_header(lines: DataFrame, drop: bool = True, header: str | None = None) -> DataFrame:
     """Remove every line equal to the header, wherever it appears.
 
     Values lose one trailing carriage return first. Repeated headers mid-file
     go too; a file whose first line is not the header loses nothing; blank
     lines stay. With ``drop=False`` all lines are returned (still without the
-    carriage return).
+    carriage return). ``header`` is looked up in ``lines`` unless given.
     """
     clean = lines.select("file_name", "line_no", strip_one_cr(F.col("value")).alias("value"))
     if not drop:
         return clean
-    header = header_value(lines)
+    header = header_value(lines) if header is None else header
     if header is None:
         return clean
     return clean.where(F.col("value") != F.lit(header))

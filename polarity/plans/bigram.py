@@ -23,7 +23,7 @@ from polarity.operators.features import value_counts, with_bigram_buckets
 from polarity.operators.splits import train_test_split
 from polarity.plans.corpus import parse_once, parsed_rows, split_rows
 from polarity.session import cut_lineage, new_run_dir
-from polarity.sources.models import model_frame, save_packed_model
+from polarity.sources.models import model_frame, save_packed_model, unpack_weights
 
 NUM_BUCKETS = 1000
 SMOOTHING = 1.0
@@ -140,11 +140,7 @@ def class_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nb_train(spark: SparkSession, data_dir: str, smoothing: float = SMOOTHING) -> DataFrame:
     """The fitted model as rows: label, bucket, n_docs, log_prior, log_prob."""
-    model = bigram_model(spark, data_dir, NUM_BUCKETS, smoothing)
-    return (model_frame(spark, model)
-            .select("label", "n_docs", "log_prior",
-                    F.posexplode("log_likelihood").alias("bucket", "log_prob"))
-            .select("label", F.col("bucket").cast("int"), "n_docs", "log_prior", "log_prob"))
+    return unpack_weights(model_frame(spark, bigram_model(spark, data_dir, NUM_BUCKETS, smoothing)))
 
 
 def hashed_bigram_tf(spark: SparkSession, data_dir: str, num_features: int = NUM_BUCKETS) -> DataFrame:

@@ -89,15 +89,18 @@ def english_messages(spark: SparkSession, data_dir: str, lang: str = "en",
     return feed.dropDuplicates(["status_id"]) if distinct else feed
 
 
+def scored_by_two(spark: SparkSession, data_dir: str, model_a: int, model_b: int) -> DataFrame:
+    """Distinct English messages with two models' predictions: created_at, prediction_a, prediction_b."""
+    scored = english_messages(spark, data_dir).select("created_at", "text")
+    for name, model_id in (("prediction_a", model_a), ("prediction_b", model_b)):
+        scored = score_texts(scored, saved_model(spark, data_dir, model_id)).withColumnRenamed("prediction", name)
+    return scored.drop("text")
+
+
 def compare_saved_models(spark: SparkSession, data_dir: str, model_a: int = 1001,
                          model_b: int = 1002) -> DataFrame:
     """How many distinct English messages each pair of predictions of two models covers."""
-    a = saved_model(spark, data_dir, model_a)
-    b = saved_model(spark, data_dir, model_b)
-    msgs = english_messages(spark, data_dir).select("status_id", "text")
-    scored = score_texts(msgs, a).withColumnRenamed("prediction", "prediction_a")
-    scored = score_texts(scored, b).withColumnRenamed("prediction", "prediction_b")
-    return (scored.groupBy("prediction_a", "prediction_b")
+    return (scored_by_two(spark, data_dir, model_a, model_b).groupBy("prediction_a", "prediction_b")
             .agg(F.count("*").alias("n_statuses")))
 
 

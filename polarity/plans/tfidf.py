@@ -92,18 +92,14 @@ def bucket_idf(stats: DataFrame, n_rows: int) -> DataFrame:
     return with_idf(stats.groupBy("bucket").agg(F.sum("df").alias("df")), n_rows)
 
 
-def evaluate_tfidf(spark: SparkSession, data_dir: str, idf_from: str = "self",
-                   out_dir: str | None = None) -> DataFrame:
-    """Fit on the training rows, score the test rows, return the one-row summary.
+def tfidf_predictions(spark: SparkSession, rows: DataFrame, idf_from: str, out: str) -> DataFrame:
+    """Train on the rows with ``is_train`` and predict the others (file_name, line_no, label, text).
 
-    Writes the rejected lines, the word counts, the training IDF and the model
-    (classes and observed weights) under ``out_dir``. The corpus is parsed once
-    and words are counted once, inside their row. A single aggregation per
-    side, class and bucket then gives both IDFs and the weighted sums, because
-    a bucket's weights sum to its count times its IDF.
+    Writes the word counts, the training IDF and the model (classes and
+    observed weights) under ``out``. Words are counted once, inside their row.
+    A single aggregation per side, class and bucket then gives both IDFs and
+    the weighted sums, because a bucket's weights sum to its count times its IDF.
     """
-    out = out_dir or new_run_dir(spark, "tfidf_classifier")
-    rows = train_test_split(parse_once(spark, data_dir, out), seed=TFIDF_SEED, fraction=TFIDF_TRAIN_FRACTION)
     (with_word_counts(rows).select(*KEYS, "label", "is_train", "counts")
      .write.mode("errorifexists").parquet(f"{out}/counts"))
     rows = spark.read.parquet(f"{out}/counts")
@@ -132,7 +128,20 @@ def evaluate_tfidf(spark: SparkSession, data_dir: str, idf_from: str = "self",
         idf_test, m_idf = bucket_idf(stats.where(~F.col("is_train")), m_test), m_test
     test = rows.where(~F.col("is_train"))
     test_weights = _tfidf(exploded_counts(test, KEYS, "counts"), idf_test, m_idf).select(*KEYS, "bucket", "weight")
-    scored = score_sparse(test.select(*KEYS, "label"), test_weights, classes, weights, KEYS, WORD_BUCKETS)
+    return score_sparse(test.select(*KEYS, "label"), test_weights, classes, weights, KEYS, WORD_BUCKETS)
+
+
+def evaluate_tfidf(spark: SparkSession, data_dir: str, idf_from: str = "self",
+                   out_dir: str | None = None) -> DataFrame:
+    """Fit on the training rows, score the test rows, return the one-row summary.
+
+    Writes the rejected lines and what :func:`tfidf_predictions` writes under
+    ``out_dir``. The corpus is parsed once.
+    """
+    out = out_dir or new_run_dir(spark, "tfidf_classifier")
+    rows = train_test_split(parse_once(spark, data_dir, out), seed=TFIDF_SEED, fraction=TFIDF_TRAIN_FRACTION)
+    scored = tfidf_predictions(spark, rows, idf_from, out)
+    m_train = spark.read.parquet(f"{out}/counts").where(F.col("is_train")).count()
     return (scored.agg(F.count("*").alias("n_test"),
                        F.count_if(F.col("prediction") == F.col("label")).alias("n_correct"))
             .select(F.lit(m_train).cast("bigint").alias("n_train"), F.col("n_test").cast("bigint"),

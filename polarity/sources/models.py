@@ -53,6 +53,12 @@ def read_model_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MODEL_SCHEMA).parquet(path)
 
 
+def unpack_weights(models: DataFrame) -> DataFrame:
+    """One row per class and bucket: label, bucket, n_docs, log_prior, log_prob."""
+    return (models.select("label", "n_docs", "log_prior", F.posexplode("log_likelihood").alias("bucket", "log_prob"))
+            .select("label", F.col("bucket").cast("int"), "n_docs", "log_prior", "log_prob"))
+
+
 def load_packed_model(spark: SparkSession, path: str) -> PackedModel:
     """Load and validate a model written by :func:`save_packed_model`."""
     table = read_model_table(spark, path).withColumn("model_id", F.lit(0).cast("bigint"))

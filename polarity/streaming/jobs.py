@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from polarity.operators.bayes import PackedModel
-from polarity.plans.saved import DEFAULT_MODEL_ID, saved_model, score_texts
+from polarity.plans.bigram import PREVIEW_ROWS
+from polarity.plans.saved import DEFAULT_MODEL_ID, save_model, saved_model, score_texts
 from polarity.session import new_run_dir
+from polarity.sources.models import load_packed_model
 from polarity.streaming.sinks import latest_per_key, run_to_end, run_until_idle, start_append, start_changelog, start_console
 from polarity.streaming.sources import feed_table_stream, read_feed_stream
 
@@ -77,6 +79,22 @@ def stream_classifier(spark: SparkSession, data_dir: str, model_id: int = DEFAUL
     return spark.read.parquet(f"{out}/sink").select("status_id", "text", "prediction")
 
 
+def train_and_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the bigram model, save it, load it and score the stored feed with it, read as a stream.
+
+    The model goes to ``out_dir/model`` and is loaded once, before the stream
+    starts. Each 5-second micro-batch is added to ``out_dir/scored`` and its
+    first rows are printed. Returns status_id, text and prediction of every
+    English message, replays included.
+    """
+    out = out_dir or new_run_dir(spark, "train_and_stream")
+    save_model(spark, data_dir, f"{out}/model")
+    model = load_packed_model(spark, f"{out}/model")
+    run_until_idle(start_changelog(scored_stream(feed_table_stream(spark, data_dir), model), f"{out}/scored",
+                                   f"{out}/checkpoint", preview_rows=PREVIEW_ROWS))
+    return spark.read.parquet(f"{out}/scored").select("status_id", "text", "prediction")
+
+
 def resume_stream_classifier(spark: SparkSession, source: str, model: PackedModel, sink_dir: str,
                              checkpoint_dir: str) -> DataFrame:
     """Run (or resume) the scorer over everything now in ``source`` and return the sink.
@@ -125,6 +143,23 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/sink").dropDuplicates(["status_id"])
 
 
+def late_counts_by_hour(stream: DataFrame) -> DataFrame:
+    """Distinct statuses per hour of ingestion, and how many of them were late."""
+    late = F.count_if(delay_seconds() > F.lit(float(LATE_AFTER_SECONDS)))
+    return (stream.select("status_id", "created_at", "ingested_at").dropDuplicates(["status_id"])
+            .groupBy(F.window("ingested_at", "1 hour").alias("w"))
+            .agg(F.count("*").alias("n_statuses"), late.alias("n_late"))
+            .select(F.col("w.start").alias("hour_start"), "n_statuses", "n_late"))
+
+
+def stream_late_arrivals_by_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Late and all messages per hour of ingestion over the stored feed, read as a stream."""
+    out = out_dir or new_run_dir(spark, "stream_late_arrivals_by_hour")
+    run_to_end(start_changelog(late_counts_by_hour(feed_table_stream(spark, data_dir)),
+                               f"{out}/changelog", f"{out}/checkpoint", available_now=True))
+    return latest_per_key(spark, f"{out}/changelog", ["hour_start"]).select("hour_start", "n_statuses", "n_late")
+
+
 # ---------------------------------------------------------------- windows
 
 def sentiment_windows(stream: DataFrame, model: PackedModel, window: str = "10 minutes") -> DataFrame:

@@ -45,14 +45,19 @@ def start_console(stream: DataFrame, num_rows: int = 10, interval: str = MICRO_B
 
 
 def start_changelog(stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = False,
-                    interval: str = MICRO_BATCH_INTERVAL, name: str | None = None) -> StreamingQuery:
+                    interval: str = MICRO_BATCH_INTERVAL, name: str | None = None,
+                    preview_rows: int = 0) -> StreamingQuery:
     """Write every micro-batch's updated rows to ``table_dir/batch_id=<id>``.
 
     The stream runs in update mode. A batch that is retried after a failure
-    overwrites its own folder, so the changelog holds each batch once.
+    overwrites its own folder, so the changelog holds each batch once. The
+    first ``preview_rows`` rows of each batch are printed, untruncated.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={int(batch_id)}")
+        path = f"{table_dir}/batch_id={int(batch_id)}"
+        batch.write.mode("overwrite").parquet(path)
+        if preview_rows:
+            batch.sparkSession.read.schema(batch.schema).parquet(path).show(preview_rows, truncate=False)
 
     writer = (stream.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)

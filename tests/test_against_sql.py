@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from polarity.plans import (bigram, corpus, corpus_sql, crossval, crossval_sql, feed, feed_sql, model_sql, saved,
-                            tfidf, tfidf_sql, words)
+from polarity.plans import (bigram, corpus, corpus_sql, crossval, crossval_sql, feed, feed_reports, feed_reports_sql,
+                            feed_sql, model_sql, saved, tfidf, tfidf_sql, words)
 from polarity.streaming import jobs
 from tests.compare import assert_same_rows
 
@@ -40,6 +40,10 @@ CASES = [
     ("stream_classifier", jobs.stream_classifier, feed_sql.STREAM_CLASSIFIER_SQL),
     ("stream_late_arrivals", jobs.stream_late_arrivals, feed_sql.STREAM_LATE_ARRIVALS_SQL),
     ("stream_user_sentiment", jobs.stream_user_sentiment, feed_sql.STREAM_USER_SENTIMENT_SQL),
+    ("stream_late_arrivals_by_hour", jobs.stream_late_arrivals_by_hour, feed_reports_sql.STREAM_LATE_ARRIVALS_BY_HOUR_SQL),
+    ("model_drift", feed_reports.model_drift, feed_reports_sql.MODEL_DRIFT_SQL),
+    ("hashtag_sentiment", feed_reports.hashtag_sentiment, feed_reports_sql.HASHTAG_SENTIMENT_SQL),
+    ("repost_reach", feed_reports.repost_reach, feed_reports_sql.REPOST_REACH_SQL),
     ("hashed_word_tf", tfidf.hashed_word_tf, tfidf_sql.HASHED_WORD_TF_SQL),
     ("idf_fit", tfidf.idf_fit, tfidf_sql.IDF_FIT_SQL),
     ("tfidf", tfidf.tfidf, tfidf_sql.TFIDF_SQL),
@@ -75,7 +79,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "parse_labeled_rows", "parse_rejects", "corpus_validation_report", "bigram_classifier", "tfidf_classifier",
     "stream_classifier", "stream_user_sentiment", "cross_validate", "strict_decision", "char_bigrams",
     "word_tokens", "tfidf_classifier_train_idf", "hash_fold_cross_validate", "class_report",
-    "compare_saved_models", "top_words_per_class", "filter_correct",
+    "compare_saved_models", "model_drift", "hashtag_sentiment", "repost_reach", "stream_late_arrivals_by_hour", "top_words_per_class", "filter_correct",
     "smoothing_sweep", "lookup_with_unknown", "row_index"}]
 
 
