@@ -196,6 +196,21 @@ def test_propagation_joins_neighbours(spark):
     assert len(shard) == 400 and together > 250
 
 
+def test_propagation_gathers_equal_texts(spark):
+    """Copies start apart, come together over the rounds, and split only where they outgrow a shard."""
+    copies = [(k, f"text {k % 100}" if k < 300 else "common" if k < 600 else f"single {k}") for k in range(1000)]
+    rows = spark.createDataFrame(copies, "doc_id long, text string").repartition(3)
+
+    def spread(rounds):
+        shard = {row.doc_id: row.shard for row in sharding.balanced_shards(rows, 8, rounds).collect()}
+        assert set(Counter(shard.values()).values()) == {125}
+        return sum(len({shard[k], shard[k + 100], shard[k + 200]}) > 1 for k in range(100)), len({shard[k] for k in range(300, 600)})
+
+    assert spread(0)[0] > 80
+    apart, common = spread(sharding.ROUNDS)
+    assert apart <= 7 and common <= 6
+
+
 def test_language_model(docs, texts, no_docs):
     found = _by_id(language_model.score(docs))
     tokens = {k: [*map(lambda w: re.sub("[A-Z]", lambda m: m[0].lower(), w), _words(text)), "\n"] for k, text in enumerate(texts)}
