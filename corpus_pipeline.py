@@ -14,14 +14,15 @@ from polarity.llm.decontamination import find_leaks
 from polarity.llm.near_dedup import near_duplicates
 from polarity.llm.packing import default_vocabulary, pack
 from polarity.llm.pii import redact
-from polarity.llm.quality import keep
+from polarity.llm.quality import fitted_bands, keep
 from polarity.llm.token_counts import PIECES
 from polarity.session import new_run_dir, table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return keep(docs, default_vocabulary(PIECES))
+    """Documents that pass the quality rules, under bands fitted on the labelled ones."""
+    vocabulary = default_vocabulary(PIECES)
+    return keep(docs, vocabulary, fitted_bands(docs, spark.read.parquet(table_path(data_dir, "labels")), vocabulary))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from polarity.llm import decontamination, html_text, language_model, near_dedup, packing, pii, quality, sharding, substring_dedup, token_counts
 
@@ -98,6 +99,14 @@ def test_quality_base_measures(docs, texts, no_docs):
     assert quality.judge(no_docs, vocabulary).count() == 0
 
 
+def test_fitted_bands_tell_junk_from_prose(spark, sf001):
+    """Most documents labelled as junk go, at any length, and the clean ones stay."""
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    found = quality.document_quality(spark, sf001).where("not base_failed").join(labels, "doc_id")
+    kept = {row.quality: row.share for row in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] < 0.3 and kept[1] > 0.99
+
+
 def test_personal_data():
     text = "Write to ann.b@mail.example.org or +44 (20) 5550 1234, host 10.0.0.256 or 10.0.0.25; card 4111 1111 1111 1111 not 4111 1111 1111 1112"
     assert [(kind, text[a:b]) for kind, a, b, _ in pii.find_spans(text)] == [
