@@ -28,9 +28,21 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
-_SECRET = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}[0-9])[A-Za-z0-9_+/-]{24,200}(?![A-Za-z0-9_+/-])")
+_SECRET = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{24,}+")
+#: Characters of a bank account number by country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+        26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+_IBAN_REST = {length: re.compile(rf"(?: ?[A-Z0-9]){{{length - 4}}}") for length in set(_IBAN_LENGTHS.values())}
 
 
 def digits(text: str) -> str:
@@ -61,6 +73,15 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers at their country's length, whatever follows them."""
+    for head in _IBAN.finditer(text):
+        length = _IBAN_LENGTHS.get(head[0][:2])
+        rest = _IBAN_REST[length].match(text, head.end()) if length else None
+        if rest:
+            yield head.start(), rest.end()
+
+
 def matches(pattern: re.Pattern) -> Callable[[str], Iterator[tuple[int, int]]]:
     return lambda text: (m.span() for m in pattern.finditer(text))
 
@@ -84,7 +105,7 @@ KINDS = (
     Kind("ip", matches(_IP), lambda s: all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or "0") <= 255 for p in s.split(".")), 0.5, _context("ip|address|host|server"), True),
     Kind("card", matches(_CARD), lambda s: 14 <= len(digits(s)) <= 19 and luhn(s), 0.6, _context("card|visa|mastercard|credit|debit|pay"), True),
     Kind("phone", matches(_PHONE), lambda s: 10 <= len(digits(s)) <= 15, 0.6, _context("phone|tel|call|fax|mobile"), True),
-    Kind("iban", matches(_IBAN), mod97, 0.8, _context("iban|account|bank"), False),
+    Kind("iban", ibans, mod97, 0.8, _context("iban|account|bank"), False),
     Kind("national_id", matches(_NATIONAL_ID), lambda s: s[:3] not in ("000", "666") and s[0] != "9" and s[4:6] != "00" and s[7:] != "0000", 0.4, _context("ssn|social security|taxpayer"), False),
     Kind("secret", matches(_SECRET), lambda s: len(set(s)) > 9, 0.4, _context("token|secret|password|passwd|api.?key|key"), False),
 )

@@ -116,6 +116,13 @@ def test_personal_data():
     assert pii.find_spans("order 123-45-6789") == [] and [s[0] for s in pii.find_spans("SSN 123-45-6789")] == ["national_id"]
 
 
+def test_account_numbers_and_secrets_of_any_surroundings():
+    # the account numbers are published examples, the key is made up
+    assert pii.redacted("DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX") == "[IBAN] BIC COBADEFFXXX"
+    assert pii.redacted("NO93 8601 1117 947 2024 A, GB82WEST12345698765432 7") == "[IBAN] 2024 A, [IBAN] 7"
+    assert pii.redacted(f"secret: {'aB3dE5gH7jK9' * 50}.") == "secret: [SECRET]."
+
+
 def test_personal_data_frames(docs, texts):
     assert all(row.spans == [] for row in pii.detect(docs).collect())
     assert pii.redact(docs).columns == docs.columns and {r.text for r in pii.redact(docs).collect()} == set(texts)
