@@ -2,8 +2,9 @@
 
 Each paragraph passes points for its length and commas to its parent and half
 of them to its grandparent, less the share of its text that lies in links. The
-element with the most points holds the article; siblings that look like part
-of it are kept too.
+element with the most points, or the article element around it, holds the
+article; siblings that look like part of it are kept too. Elements named like
+page furniture are left out unless the page's text itself lies in them.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ _ASIDE_NAME = re.compile(
     r"(?:^|[^a-z])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation"
     r"|newsletter|notices?|popup|promo|related|replies|respond|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[^a-z])"
 )
+_REPLIES_NAME = re.compile(r"(?:^|[^a-z])(?:comments?|disqus|related|replies|respond)(?:$|[^a-z])")
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "select", "object"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
 BLOCK = {
@@ -40,9 +42,10 @@ class Tree:
     """Block elements of a page and the paragraphs of text directly inside them."""
 
     def __init__(self, html: str):
-        self.parent, self.tag, self.aside = [0], ["html"], [False]
+        self.parent, self.tag, self.aside, self.replies = [0], ["html"], [False], [False]
         self.blocks: list[tuple[int, str, float]] = []  # element, text, share of it in links
         self._read(html)
+        self._leave_out()
 
     def _read(self, html: str) -> None:
         node, linked, done, parts, link_chars = 0, False, 0, [], 0
@@ -50,7 +53,7 @@ class Tree:
         def close() -> None:
             nonlocal parts, link_chars
             text = " ".join("".join(parts).split())
-            if text and not self.aside[node]:
+            if text:
                 self.blocks.append((node, text, min(1.0, link_chars / len(text))))
             parts, link_chars = [], 0
 
@@ -92,9 +95,41 @@ class Tree:
         aside = name in ASIDE or name == "header" and not inside or name not in ("html", "body", "article", "main") and bool(names and _ASIDE_NAME.search(names))
         self.parent.append(node)
         self.tag.append(name)
-        self.aside.append(self.aside[node] or aside)
+        self.aside.append(aside)
+        self.replies.append(self.replies[node] or aside and bool(_REPLIES_NAME.search(names)))
         return len(self.tag) - 1
 
+    def _leave_out(self) -> None:
+        """Drop the text in elements named as asides, but for those around the page's article or most of its paragraphs."""
+        if not any(self.aside):
+            return
+        sizes = [0.0] * len(self.tag)  # paragraph text in each element
+        for replies in (False, True):  # readers' comments count only if there is nothing else
+            for node, text, linked in self.blocks:
+                if self.tag[node] in ("p", "pre", "blockquote") and self.replies[node] == replies:
+                    sizes[node] += len(text) * (1 - linked)
+            if any(sizes):
+                break
+        for node in range(len(sizes) - 1, 0, -1):
+            sizes[self.parent[node]] += sizes[node]
+        hidden = self._hidden()
+        shown = sum(len(text) * (1 - linked) for node, text, linked in self.blocks if not hidden[node])
+        article = max((n for n, tag in enumerate(self.tag) if tag in ("article", "main")), key=sizes.__getitem__, default=0)
+        around = set(self.above(article)) if sizes[article] > shown else set()
+        most = max(sizes[0] / 2, shown)
+        for node, tag in enumerate(self.tag):
+            if node in around or sizes[node] > most and (tag == "form" or tag not in ASIDE):
+                self.aside[node] = False
+        hidden = self._hidden()
+        self.blocks = [block for block in self.blocks if not hidden[block[0]]]
+
+    def _hidden(self) -> list[bool]:
+        """Whether each element is an aside or lies in one."""
+        hidden = list(self.aside)
+        for node in range(1, len(hidden)):
+            hidden[node] = hidden[node] or hidden[self.parent[node]]
+        return hidden
+
     def above(self, node: int) -> Iterator[int]:
         """The element and its ancestors, but for the root."""
         while node:
@@ -119,10 +154,12 @@ def main_text(html: str) -> str:
     if not points:
         return ""
     best = max(points, key=lambda node: (points[node], -node))
-    kept = {best}
+    whole = next((node for node in tree.above(best) if tree.tag[node] in ("article", "main")), 0)
+    kept = {whole or best}
     if best:
-        enough = points[best] * _SIBLING_SHARE
-        kept |= {k for k in range(1, len(tree.tag)) if k != best and tree.parent[k] == tree.parent[best] and (points.get(k, 0) >= enough or tree.tag[k] in ("p", *_HEADINGS))}
+        enough = points[best] * _SIBLING_SHARE if whole else 0  # without an article element, its parts are siblings
+        beside = tree.parent[whole or best]
+        kept |= {k for k in range(1, len(tree.tag)) if tree.parent[k] == beside and (points.get(k, 0) > enough or tree.tag[k] in ("p", *_HEADINGS))}
     lists: dict[int, list[float]] = {}
     for node, text, linked in tree.blocks:
         if tree.tag[node] == "li":

@@ -195,6 +195,17 @@ def test_page_text(spark):
     assert found == {1: "Old mills\nThe mill stood by the river, and & it turned, slowly, for years.\nIt stopped in spring, they say.", 2: "", 3: "", 4: "cut"}
 
 
+@pytest.mark.parametrize("around", ["<form id=aspnetForm>{}</form>", "<div class='content with-sidebar'>{}</div>", "<div class='elementor-widget-container'>{}</div>"])
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<div>{}</div>"])
+def test_page_text_keeps_the_whole_article(around, article):
+    long, short = "The mill stood by the river, and it turned, slowly, for years. " * 9, "It closed in spring."
+    body = article.format(f"<section><p>{long}</p><p>{long}</p></section><section><p>{short}</p></section>")
+    page = f"<body><nav><a href=x>Home</a></nav>{around.format(body)}<div class=comments><p>{'Nice, thanks, all. ' * 99}</p></div><footer><p>All rights reserved.</p></footer></body>"
+    assert html_text.main_text(page) == "\n".join([long.strip(), long.strip(), short])
+    assert html_text.main_text("<div>The mill is closed, for now.</div><div class=cookies><p>We use cookies.</p></div>") == "The mill is closed, for now."
+    assert html_text.main_text("<nav><p>Home</p></nav><footer><p>All rights reserved.</p></footer>") == ""
+
+
 def test_shards(docs, texts, no_docs):
     rows = sharding.balanced_shards(docs, 4).collect()
     sizes = Counter(row.shard for row in rows)
