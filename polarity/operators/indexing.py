@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from polarity.session import shared_dir
+from polarity.session import cut_lineage, shared_dir
 
 
 def ordered_positions(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None,
@@ -48,3 +48,20 @@ def row_index(parsed: DataFrame) -> DataFrame:
     """Number parsed rows from 0 by file_name (binary order), then line_no."""
     return (ordered_positions(parsed, ["file_name", "line_no"], out_col="row_idx")
             .select("file_name", "line_no", "row_idx"))
+
+
+def running_total(rows: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Add the sum of ``value_col`` over all rows before this one in the order of ``order_col``.
+
+    Values of ``order_col`` must differ. Rows are summed within range blocks,
+    and one total per block carries over to the later ones.
+    """
+    blocks = cut_lineage(rows.repartitionByRange(order_col)).withColumn("_block", F.spark_partition_id())
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block.
+    offsets = blocks.groupBy("_block").agg(F.sum(value_col).alias("_sum")).select(
+        "_block", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    before = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (blocks.join(offsets, "_block")
+            .withColumn(out_col, F.col("_offset") + F.coalesce(F.sum(value_col).over(before), F.lit(0)))
+            .drop("_block", "_offset"))
