@@ -10,6 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# White space at the end is tried only where it begins, which keeps long inner runs linear.
+OUTER_SPACE = r"(?U)\A\s+|(?<!\s)\s++\z"
+
+
 def strip_one_cr(value: Column) -> Column:
     """Remove one trailing carriage return, as left by CRLF files."""
     return F.regexp_replace(value, r"\r\z", "")
@@ -17,7 +21,7 @@ def strip_one_cr(value: Column) -> Column:
 
 def trim_unicode(text: Column) -> Column:
     """Strip leading and trailing characters with the Unicode White_Space property."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+    return F.regexp_replace(text, OUTER_SPACE, "")
 
 
 def word_tokens(text: Column) -> Column:

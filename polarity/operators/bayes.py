@@ -132,7 +132,12 @@ class PackedModel:
         The highest score wins and ties go to the lowest label. With
         ``with_posterior`` also add ``probability``, the posterior of the
         predicted class, computed as 1 / sum(exp(s_k - s_max)) to avoid underflow.
+        A model without classes predicts NULL.
         """
+        if not self.labels:
+            nothing = F.lit(None).cast("double")
+            df = df.withColumn("scores", F.array().cast("array<double>")).withColumn("prediction", nothing)
+            return df.withColumn("probability", nothing) if with_posterior else df
         scores = self.class_scores(F.col(buckets_col))
         df = df.withColumn("scores", F.array(*scores))
         df = df.withColumn("prediction", best_label(F.col("scores"), self.labels))
@@ -148,6 +153,10 @@ class PackedModel:
                 for lab, n, lp, probs in zip(self.labels, self.n_docs, self.log_priors, self.log_probs)]
 
 
+# Most log probabilities (buckets times classes) of a model that is sent to every executor: 64 MB.
+BROADCAST_CELLS = 1 << 23
+
+
 def score_sparse(rows: DataFrame, features: DataFrame, classes: DataFrame, weights: DataFrame,
                  key_cols: list[str], num_features: int) -> DataFrame:
     """Score rows against a wide model stored sparsely.
@@ -156,23 +165,29 @@ def score_sparse(rows: DataFrame, features: DataFrame, classes: DataFrame, weigh
     log_unseen. ``weights``: label, bucket, log_prob for observed buckets only.
     Score_c = log_prior_c + sum_j x_j * log_prob_cj, where an unobserved bucket
     uses log_unseen_c. Rows without features score their priors. Adds
-    ``prediction`` (ties to the lowest label) to ``rows``.
+    ``prediction`` (ties to the lowest label) to ``rows``, whose keys must be
+    unique; without classes it is NULL.
 
     The classes table (one row per class) is brought to the driver to shape
-    one column per class; the weights stay distributed.
+    one column per class. The weights are broadcast if buckets times classes
+    are few enough, so that only one row per scored row is shuffled; wider
+    models are joined on bucket.
     """
     cls_rows = sorted(classes.select("label", "log_prior", "log_unseen").collect(), key=lambda r: r["label"])
     if not cls_rows:
-        raise ValueError("the model has no classes")
+        return rows.withColumn("scores", F.array().cast("array<double>")).withColumn("prediction", F.lit(None).cast("double"))
     labels = [float(r["label"]) for r in cls_rows]
     wide = weights.groupBy("bucket").agg(*[
         F.max(F.when(F.col("label") == F.lit(lab), F.col("log_prob"))).alias(f"_lp{i}")
         for i, lab in enumerate(labels)])
-    joined = features.join(wide, "bucket", "left")
-    sums = joined.groupBy(*key_cols).agg(*[
+    if num_features * len(labels) <= BROADCAST_CELLS:
+        wide = F.broadcast(wide)
+    others = [c for c in rows.columns if c not in key_cols]
+    # The rows themselves come along without a bucket, so that rows without features count.
+    marked = features.select(*key_cols, "bucket", "weight").unionByName(rows, allowMissingColumns=True)
+    scored = marked.join(wide, "bucket", "left").groupBy(*key_cols).agg(*[F.max(c).alias(c) for c in others], *[
         F.sum(F.col("weight") * F.coalesce(F.col(f"_lp{i}"), F.lit(cls_rows[i]["log_unseen"]))).alias(f"_s{i}")
         for i in range(len(labels))])
-    scored = rows.join(sums, key_cols, "left")
     s = [F.lit(cls_rows[i]["log_prior"]) + F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) for i in range(len(labels))]
     scored = scored.withColumn("scores", F.array(*s))
     return (scored.withColumn("prediction", best_label(F.col("scores"), labels))
@@ -215,8 +230,6 @@ def pack_models(stats: dict, num_features: int, smoothings: list[float],
                 feature_kind: str = "char_bigram", group: tuple = ()) -> list[PackedModel]:
     """One packed model per smoothing value from collected statistics of one group."""
     labels = sorted(k[-1] for k in stats if k[:-1] == group)
-    if not labels:
-        raise ValueError("the model has no classes")
     counts, n_docs = [], []
     for lab in labels:
         cells = stats[(*group, lab)]
@@ -228,7 +241,7 @@ def pack_models(stats: dict, num_features: int, smoothings: list[float],
         counts.append(row)
     n_all = float(sum(n_docs))
     k = len(labels)
-    models = []
+    models: list[PackedModel] = []
     for lam in smoothings:
         lam = float(lam)
         priors = [math.log((n + lam) / (n_all + k * lam)) for n in n_docs]

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polarity.functions.text import strip_one_cr
+from polarity.functions.text import strip_one_cr, trim_unicode
 
 DECIMAL_LABEL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 REASON_TOO_FEW = "too_few_fields"
@@ -27,10 +27,6 @@ REASON_BAD_LABEL = "bad_label"
 REASON_BAD_QUOTES = "bad_quotes"
 
 
-def _trim_ws(c: Column) -> Column:
-    return F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")
-
-
 def header_value(lines: DataFrame) -> str | None:
     """The header: the value (carriage return removed) of line 1 of the first file.
 
@@ -69,7 +65,7 @@ def with_reference_fields(lines: DataFrame) -> DataFrame:
     ``label``, ``source``, ``text`` (NULL unless ``status = 'ok'``).
     """
     fields = F.split(F.col("value"), ",", -1)
-    label_text = _trim_ws(F.get(F.col("fields"), 1))
+    label_text = trim_unicode(F.get(F.col("fields"), 1))
     status = (F.when(F.size("fields") < 4, F.lit(REASON_TOO_FEW))
               .when(~label_text.rlike(DECIMAL_LABEL), F.lit(REASON_BAD_LABEL))
               .otherwise(F.lit("ok")))
@@ -154,7 +150,7 @@ def with_quoted_fields(kept_lines: DataFrame) -> DataFrame:
     raw = F.col("raw_fields")
     consumed = F.aggregate(raw, F.lit(0), lambda acc, f: acc + F.length(f) + 1)
     well_formed = consumed == F.length(F.col("value")) + 1
-    label_text = _trim_ws(F.get(F.col("fields"), 1))
+    label_text = trim_unicode(F.get(F.col("fields"), 1))
     status = (F.when(~well_formed, F.lit(REASON_BAD_QUOTES))
               .when(F.size("fields") < 4, F.lit(REASON_TOO_FEW))
               .when(~label_text.rlike(DECIMAL_LABEL), F.lit(REASON_BAD_LABEL))

@@ -15,8 +15,8 @@ from polarity.functions.wordseg import uax29_words, words_with_stops
 
 ABBREVIATION_SHARE = 0.99
 THRESHOLD = 10.0
-_BREAK = r"""(?U)(?<=[.!?…]["'”’»)\]]{0,2})\s+|\s*[\r\n  ]+\s*"""
-_STOPPED = r"""(?U)([\p{L}\p{Nd}](?:[\p{L}\p{M}\p{Nd}_.'’]*[\p{L}\p{M}\p{Nd}_])?)\.\z"""
+_BREAK = r"""(?U)(?<=[.!?…]["'”’»)\]]{0,2})\s+|(?<!\s)\s*?[\r\n\u2028\u2029]\s*"""
+_STOPPED = r"""(?U)(?<![\p{L}\p{M}\p{Nd}_])([\p{L}\p{Nd}](?:[\p{L}\p{M}\p{Nd}_.'’]*[\p{L}\p{M}\p{Nd}_])?)\.\z"""
 
 
 def learn_abbreviations(messages: DataFrame, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:

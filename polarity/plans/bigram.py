@@ -63,12 +63,14 @@ def bigram_classifier(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``model`` (saved-models layout with feature settings), ``model_weights``
     (label, bucket, log_prob), ``predictions`` (file_name, line_no, key,
     label, prediction, text). Prints the first 10 test rows by file_name,
-    line_no. Returns n_train, n_test, n_rejected, n_correct, accuracy.
+    line_no. Returns n_train, n_test, n_rejected, n_correct, accuracy. Without
+    training rows no model is saved and no prediction is right.
     """
     out_dir = out_dir or new_run_dir(spark, "bigram_classifier")
     rows = train_test_split(parse_once(spark, data_dir, out_dir))
     model = fit_bigram_models(rows.where(F.col("is_train")), num_features, (smoothing,))[0]
-    save_packed_model(spark, model, f"{out_dir}/model")
+    if model.labels:
+        save_packed_model(spark, model, f"{out_dir}/model")
     (model_frame(spark, model)
      .select("label", F.posexplode("log_likelihood").alias("bucket", "log_prob"))
      .write.mode("errorifexists").parquet(f"{out_dir}/model_weights"))

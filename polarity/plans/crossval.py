@@ -215,8 +215,8 @@ def log_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         if c in present:
             parts.append(scored.select("path", "label", F.lit(c).alias("class_label"),
                                        F.col(f"score_{i}").alias("score")))
-    out = parts[0]
-    for p in parts[1:]:
+    out = scored.select("path", "label", F.lit(None).cast("double").alias("class_label"), F.lit(None).cast("double").alias("score")).limit(0)
+    for p in parts:
         out = out.unionByName(p)
     return out
 

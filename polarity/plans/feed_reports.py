@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from polarity.functions.dates import utc_day
 from polarity.plans.saved import DEFAULT_MODEL_ID, english_messages, saved_model, score_texts, scored_by_two
 from polarity.sources.tables import read_status_feed
 
@@ -22,7 +23,7 @@ def model_drift(spark: SparkSession, data_dir: str, model_a: int = DEFAULT_MODEL
     """Per day, the share of English messages for which two models predict the same label."""
     agree = F.count_if(F.col("prediction_a") == F.col("prediction_b"))
     return (scored_by_two(spark, data_dir, model_a, model_b)
-            .groupBy(F.to_date("created_at").alias("day"))
+            .groupBy(utc_day(F.col("created_at")).alias("day"))
             .agg(F.count("*").alias("n_statuses"), agree.alias("n_agree"))
             .withColumn("agreement", F.col("n_agree") / F.col("n_statuses")))
 
@@ -38,7 +39,7 @@ def hashtag_sentiment(spark: SparkSession, data_dir: str, model_id: int = DEFAUL
     tags = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(HASHTAG), 1), F.lower))
     tagged = english_messages(spark, data_dir).where(F.col("text").rlike(HASHTAG)).select("created_at", "text")
     uses = (score_texts(tagged, saved_model(spark, data_dir, model_id))
-            .select(F.to_date("created_at").alias("day"), "prediction", F.explode_outer(tags).alias("hashtag")))
+            .select(utc_day(F.col("created_at")).alias("day"), "prediction", F.explode_outer(tags).alias("hashtag")))
     counted = uses.groupBy("day", "hashtag").agg(
         F.count("*").alias("n_statuses"), F.count_if(F.col("prediction") == 1.0).alias("n_positive"),
         F.count_if(F.col("prediction") == 0.0).alias("n_negative"))

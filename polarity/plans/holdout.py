@@ -22,11 +22,8 @@ LEAK_THRESHOLD = 0.8
 
 def _scored_holdout(rows: DataFrame) -> DataFrame:
     """Test rows with their prediction and the log odds of label 1; without training rows the prediction is NULL."""
-    train, test = rows.where("is_train"), rows.where("not is_train")
-    if train.isEmpty():
-        return test.withColumn("prediction", F.lit(None).cast("double")).withColumn("margin", F.lit(0.0))
-    model = fit_bigram_models(train)[0]
-    return model.score(with_bigram_buckets(test, model.num_features)).withColumn("margin", F.round(class_margin(model, 1.0, F.col("scores")), 6))
+    model = fit_bigram_models(rows.where("is_train"))[0]
+    return model.score(with_bigram_buckets(rows.where("not is_train"), model.num_features)).withColumn("margin", F.round(class_margin(model, 1.0, F.col("scores")), 6))
 
 
 def leak_free_holdout(spark: SparkSession, data_dir: str, threshold: float = LEAK_THRESHOLD, out_dir: str | None = None) -> DataFrame:

@@ -30,7 +30,8 @@ def model_frame(spark: SparkSession, model: PackedModel) -> DataFrame:
     return spark.createDataFrame(model.to_rows(), MODEL_SCHEMA)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -40,9 +41,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def save_packed_model(spark: SparkSession, model: PackedModel, path: str, overwrite: bool = False) -> str:
     """Write the model to ``path`` and return the path it was written to.
 
-    Refuses to replace an existing model unless ``overwrite`` is set.
+    Refuses to replace an existing model unless ``overwrite`` is set, and to
+    save one without classes.
     """
-    if not overwrite and _exists(spark, path):
+    if not model.labels:
+        raise ValueError("the model has no classes")
+    if not overwrite and path_exists(spark, path):
         raise FileExistsError(f"a model already exists at {path}")
     model_frame(spark, model).coalesce(1).write.mode("overwrite").parquet(path)
     return path

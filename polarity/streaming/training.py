@@ -21,7 +21,7 @@ from polarity.operators.bayes import collect_stats, hashed_nb_stats, pack_models
 from polarity.operators.csv_rows import drop_header, header_value, parse_labeled_rows
 from polarity.operators.features import with_bigram_buckets
 from polarity.plans.bigram import NUM_BUCKETS, SMOOTHING
-from polarity.sources.models import save_packed_model, unpack_weights
+from polarity.sources.models import path_exists, save_packed_model, unpack_weights
 from polarity.streaming.sinks import MICRO_BATCH_INTERVAL, run_to_end
 from polarity.streaming.sources import read_lines_stream
 
@@ -55,7 +55,9 @@ def start_training(lines: DataFrame, out_dir: str, available_now: bool = False,
 
 
 def newest_model(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The last saved model, one row per class."""
+    """The last saved model, one row per class; fails if no file has brought a labeled line yet."""
+    if not path_exists(spark, f"{out_dir}/models"):
+        raise ValueError("no labeled lines have arrived, so there is no model")
     models = spark.read.parquet(f"{out_dir}/models")
     newest = models.agg(F.max("version")).first()[0]
     return models.where(F.col("version") == newest).drop("version")
