@@ -3,7 +3,8 @@
 The test items form a BM25 inverted index. Every passage of every document is
 a query; block-max WAND returns all items whose score reaches a share of the
 highest score they can get. An item counts as leaked when the passage also
-repeats its question and its answer.
+repeats its question and its answer. A short item must be repeated whole and
+in one run. In scripts without spaces every character counts as a word.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,13 @@ from polarity.session import table_path
 
 MIN_SCORE = 0.6
 MIN_OVERLAP = 0.6
-MIN_ITEM_WORDS = 8
+SHORT_ITEM_WORDS = 8
+TINY_ITEM_WORDS = 3
 INDEX_BYTES = 8_000_000
 _K1, _B = 1.2, 0.75
 _BLOCK_ITEMS = 16
 _GRAM = 3
+_SPACELESS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 def parts_of(text: str) -> tuple[str, str]:
@@ -50,28 +54,39 @@ def share_in(part: list[int], passage: list[int], spoken: set[int]) -> float:
     return len(grams(part) & grams(passage)) / len(grams(part))
 
 
+def words_of(texts: pa.Array) -> Words:
+    """The words of each text, and the characters of scripts without spaces; case and punctuation don't count."""
+    return split_words(pc.replace_substring_regex(texts, _SPACELESS, r" \1 "), only_letters=True)
+
+
 def hashed(texts: list[str]) -> list[list[int]]:
-    """Hashes of each text's words; case and punctuation don't count."""
-    words = split_words(pa.array(texts, pa.string()), only_letters=True)
+    """Hashes of each text's words."""
+    words = words_of(pa.array(texts, pa.string()))
     return [words.hashes[a:b].tolist() for a, b in zip(words.bounds, words.bounds[1:])]
 
 
+def lengths(items: list[list[int]]) -> tuple[float, int]:
+    """Mean and greatest number of words of the items that have any."""
+    sizes = [len(words) for words in items if words] or [1]
+    return sum(sizes) / len(sizes), max(sizes)
+
+
 class Index:
     """BM25 index of test items, with scores as shares of each item's own highest score.
 
     `holders` says how many of the `documents` hold a word, so that words
-    which are common in the searched documents weigh little.
+    which are common in the searched documents weigh little. `shape` is the
+    mean and the greatest length of all items, if these are only some of them.
     """
 
-    def __init__(self, items: list[tuple[int, str]], holders: Mapping[int, int], documents: int, min_score: float = MIN_SCORE):
+    def __init__(self, items: list[tuple[int, str]], holders: Mapping[int, int], documents: int, min_score: float = MIN_SCORE, shape: tuple[float, int] | None = None):
         texts = hashed([text for _, text in items])
-        rows = sorted((item, words, *hashed([*parts_of(text)])) for (item, text), words in zip(items, texts) if len(words) >= MIN_ITEM_WORDS)
+        rows = sorted((item, words, *hashed([*parts_of(text)])) for (item, text), words in zip(items, texts) if words)
         rows.sort(key=lambda row: -min((holders.get(word, 0) for word in row[1]), default=0))  # blocks of like items have tight bounds
         self.ids = [row[0] for row in rows]
-        self.questions, self.answers = [row[2] for row in rows], [row[3] for row in rows]
-        self.longest = max((len(row[1]) for row in rows), default=1)
+        self.words, self.questions, self.answers = [row[1] for row in rows], [row[2] for row in rows], [row[3] for row in rows]
+        mean, self.longest = shape or lengths([row[1] for row in rows])
         self.min_score = min_score
-        mean = sum(len(row[1]) for row in rows) / max(len(rows), 1)
         self.postings: dict[tuple[int, int], list[tuple[int, float]]] = {}
         entries = set()
         for number, (_, words, *_) in enumerate(rows):
@@ -147,6 +162,12 @@ class Index:
             passage = words.hashes[begin : min(begin + 2 * self.longest, words.bounds[owner + 1])].tolist()
             spoken = set(passage)
             for number, score in self.search(spoken):
+                item = self.words[number]
+                if len(item) < SHORT_ITEM_WORDS:
+                    alone = len(item) >= TINY_ITEM_WORDS or len(item) == words.bounds[owner + 1] - words.bounds[owner]
+                    if alone and any(passage[k : k + len(item)] == item for k in range(len(passage) - len(item) + 1)):
+                        yield owner, self.ids[number], score, 1.0, 1.0
+                    continue
                 asked = share_in(self.questions[number], passage, spoken)
                 answered = len(spoken.intersection(self.answers[number])) / max(len(set(self.answers[number])), 1)
                 if asked >= MIN_OVERLAP and answered >= MIN_OVERLAP:
@@ -160,7 +181,7 @@ def count_holders(docs: DataFrame, vocabulary: np.ndarray) -> dict[int, int]:
         total = np.zeros(len(vocabulary), np.int64)
         for batch in batches:
             for block in blocks(batch):
-                words = split_words(block.column("text"), only_letters=True)
+                words = words_of(block.column("text"))
                 at = np.minimum(np.searchsorted(vocabulary, words.hashes), len(vocabulary) - 1)
                 known = vocabulary[at] == words.hashes
                 pairs = np.unique(words.text_of_word[known] * len(vocabulary) + at[known])
@@ -176,26 +197,34 @@ def count_holders(docs: DataFrame, vocabulary: np.ndarray) -> dict[int, int]:
 LEAKS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
+def _item_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = words_of(batch.column("text")).per_text
+        yield pa.RecordBatch.from_arrays([pa.array(sizes[sizes > 0], pa.int64())], names=["n"])
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """Test items (item_id, text) that documents (doc_id, text) contain.
 
     Returns one row per row and item found in it: doc_id, item_id and the
     highest score and overlaps of any passage. Null or empty texts match
-    nothing; items of fewer than eight words are too short to tell a leak from
-    chance and are left out. The index is built on the driver from at most
-    about `index_bytes` of items at a time; a larger set is split into several
-    indexes, and the documents are searched with each.
+    nothing. Items of fewer than eight words must be repeated whole, in one run;
+    those of one or two words, which many texts hold by chance, must be all of
+    the text. The index is built on the driver from at most about `index_bytes`
+    of items at a time; a larger set is split into several indexes, and the
+    documents are searched with each, to the same result.
     """
     items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null and item_id is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     documents = docs.count()
     shards = ceil(size / index_bytes) or 1
+    counts = items.mapInArrow(_item_lengths, "n long").agg(F.avg("n").alias("mean"), F.max("n").alias("longest")).first()
     found = None
     for shard in range(shards):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard)
         rows = [(row.item_id, row.text) for row in part.collect()]
         vocabulary = np.unique(np.array([word for words in hashed([text for _, text in rows]) for word in words], np.uint64))
-        leaks = _search(docs, Index(rows, count_holders(docs, vocabulary), documents))
+        leaks = _search(docs, Index(rows, count_holders(docs, vocabulary), documents, shape=(counts.mean or 1.0, counts.longest or 1)))
         found = found.union(leaks) if found is not None else leaks
     return found
 
@@ -205,7 +234,7 @@ def _search(docs: DataFrame, index: Index) -> DataFrame:
         for batch in batches:
             for block in blocks(batch):
                 best: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for text, item, *measures in index.leaks(split_words(block.column("text"), only_letters=True)):
+                for text, item, *measures in index.leaks(words_of(block.column("text"))):
                     best[text, item] = max(best.get((text, item), (0.0, 0.0, 0.0)), tuple(measures))
                 ids = block.column("doc_id").take(pa.array([text for text, _ in best], pa.int64()))
                 columns = [ids, pa.array([item for _, item in best], pa.int64()), *(pa.array([m[k] for m in best.values()], pa.float64()) for k in range(3))]

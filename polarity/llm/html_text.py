@@ -3,7 +3,8 @@
 Each paragraph passes points for its length and commas to its parent and half
 of them to its grandparent, less the share of its text that lies in links. The
 element with the most points, or the article element around it, holds the
-article; siblings that look like part of it are kept too. Elements named like
+article. Its siblings are kept too, unless they are short and point to other
+stories. Elements named like
 page furniture are left out unless the page's text itself lies in them.
 """
 
@@ -22,10 +23,14 @@ from polarity.session import table_path
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[!?/A-Za-z][^>]*(?:>|\Z)""", re.DOTALL)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.IGNORECASE)
-_ASIDE_NAME = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notices?|popup|promo|related|replies|respond|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[^a-z])"
+_ASIDE_WORDS = (
+    "ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|menu|modal|nav|navbar|navigation"
+    "|newsletter|notices?|popup|promo|related|replies|respond|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget"
 )
+_ASIDE_NAME = re.compile(rf"(?:^|[^a-z])(?:{_ASIDE_WORDS})(?:$|[^a-z])")
+_WHOLE_ASIDE_NAME = re.compile(rf"""(?:^|[\s"'])(?:{_ASIDE_WORDS})(?:$|[\s"'])""")
+_HEADER_NAME = re.compile(r"(?:^|[^a-z])(?:header|masthead)(?:$|[^a-z])")
+_STORY_HEADER_NAME = re.compile(r"(?:^|[^a-z])(?:article|entry|post|story)[^a-z]*header(?:$|[^a-z])")
 _REPLIES_NAME = re.compile(r"(?:^|[^a-z])(?:comments?|disqus|related|replies|respond)(?:$|[^a-z])")
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "select", "object"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
@@ -34,6 +39,8 @@ BLOCK = {
     "caption", "blockquote", "pre", "figure", "figcaption", "address", "fieldset", "details", "summary", "center", "hr",
 }
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_TEXT_TAGS = {"p", "pre", "blockquote", "li", "td", "th", *_HEADINGS}
+_OTHER_STORIES = re.compile(r"(?:more|related|latest|popular|trending|recommended|also|see also|read (?:more|next|also)|you (?:may|might)(?: also)? like)\b", re.IGNORECASE)
 _SIBLING_SHARE = 0.2
 _MAX_LINKED = 0.5
 
@@ -91,14 +98,24 @@ class Tree:
         if self.tag[node] == "p" or name == "li" == self.tag[node]:  # these end where the next block begins
             node = self.parent[node]
         names = " ".join(_NAMED.findall(attributes)).lower() if attributes else ""
-        inside = {"article", "main"} & {self.tag[a] for a in self.above(node)} if name == "header" else ()
-        aside = name in ASIDE or name == "header" and not inside or name not in ("html", "body", "article", "main") and bool(names and _ASIDE_NAME.search(names))
+        aside = name in ASIDE or name not in ("html", "body", "article", "main") and self._named_aside(node, name, names)
         self.parent.append(node)
         self.tag.append(name)
         self.aside.append(aside)
         self.replies.append(self.replies[node] or aside and bool(_REPLIES_NAME.search(names)))
         return len(self.tag) - 1
 
+    def _named_aside(self, around: int, name: str, names: str) -> bool:
+        """Whether a new element is page furniture by its names; the header of an article is not.
+
+        An element of text must be named so by a whole class, others by a part of it.
+        """
+        if names and (_WHOLE_ASIDE_NAME if name in _TEXT_TAGS else _ASIDE_NAME).search(names):
+            return True
+        if name != "header" and (name in _TEXT_TAGS or not _HEADER_NAME.search(names)) or _STORY_HEADER_NAME.search(names):
+            return False
+        return not any(self.tag[a] in ("article", "main") for a in self.above(around))
+
     def _leave_out(self) -> None:
         """Drop the text in elements named as asides, but for those around the page's article or most of its paragraphs."""
         if not any(self.aside):
@@ -142,6 +159,15 @@ def container_of(tree: Tree, node: int) -> int:
     return tree.parent[node] if tree.tag[node] in ("p", "pre", "blockquote", "li", *_HEADINGS) else node
 
 
+def _teasers(tree: Tree) -> set[int]:
+    """Elements that point to other stories: one of their paragraphs or headings is a link, or a heading says so."""
+    found: set[int] = set()
+    for node, text, linked in tree.blocks:
+        if linked > 0.9 or tree.tag[node] in _HEADINGS and _OTHER_STORIES.match(text):
+            found.update(tree.above(node))
+    return found
+
+
 def main_text(html: str) -> str:
     """The article's blocks, joined by line breaks; empty if there are none."""
     tree, points = Tree(html), {}
@@ -157,16 +183,18 @@ def main_text(html: str) -> str:
     whole = next((node for node in tree.above(best) if tree.tag[node] in ("article", "main")), 0)
     kept = {whole or best}
     if best:
-        enough = points[best] * _SIBLING_SHARE if whole else 0  # without an article element, its parts are siblings
-        beside = tree.parent[whole or best]
-        kept |= {k for k in range(1, len(tree.tag)) if tree.parent[k] == beside and (points.get(k, 0) > enough or tree.tag[k] in ("p", *_HEADINGS))}
+        beside, teasers = tree.parent[whole or best], _teasers(tree)
+        kept |= {
+            k for k in range(1, len(tree.tag))
+            if tree.parent[k] == beside and (points.get(k, 0) > points[best] * _SIBLING_SHARE or tree.tag[k] in ("p", *_HEADINGS) or points.get(k, 0) > 0 and k not in teasers)
+        }
     lists: dict[int, list[float]] = {}
     for node, text, linked in tree.blocks:
         if tree.tag[node] == "li":
             total = lists.setdefault(tree.parent[node], [0.0, 0.0])
             total[0] += len(text)
             total[1] += len(text) * linked
-    menus = {node for node, (size, links) in lists.items() if links > _MAX_LINKED * size}
+    menus = {node for node, (size, links) in lists.items() if links > _MAX_LINKED * size and not (whole and whole in tree.above(node))}
     return "\n".join(text for node, text, _ in tree.blocks if (0 in kept or kept.intersection(tree.above(node))) and not menus.intersection(tree.above(node)))
 
 

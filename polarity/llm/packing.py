@@ -2,8 +2,9 @@
 
 Each document is cut into pieces: as many of the longest length as fit, then
 one piece for every set bit of the rest, longest first. A piece is a sequence
-of its own, so no sequence crosses documents and none needs padding. Batches
-are formed from pieces of equal length.
+of its own, so no sequence crosses documents and none needs padding. Pieces are
+bucketed by length: each task returns equal lengths together, and written
+sequences have a folder per length, from which a loader takes even batches.
 """
 
 from __future__ import annotations
@@ -94,7 +95,8 @@ def pack(docs: DataFrame, vocabulary: str, max_tokens: int = MAX_TOKENS, end: in
     Returns one row per piece: doc_id, start (ids of the document before it),
     length, ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and
     offset, which is 0 because each piece fills its sequence. A null or empty
-    text gives the end id alone. Repeated rows are packed as often as they
+    text gives the end id alone. Within a partition, pieces of equal length
+    follow each other in batches. Repeated rows are packed as often as they
     occur; other columns are ignored. `max_tokens` must be a power of two.
     """
     if max_tokens < 1 or max_tokens & (max_tokens - 1):
@@ -109,7 +111,9 @@ def pack(docs: DataFrame, vocabulary: str, max_tokens: int = MAX_TOKENS, end: in
                 offsets = np.concatenate([[0], np.cumsum(length * 4)]).astype(np.int32)
                 ids = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(offsets), pa.py_buffer(stream.astype("<u4"))])
                 columns = [block.column("doc_id").take(pa.array(doc)), pa.array(start, pa.int64()), pa.array(length, pa.int64()), ids, pa.array(lengths[doc], pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids", "doc_tokens"])
+                pieces = pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids", "doc_tokens"])
+                for size in np.unique(length)[::-1]:
+                    yield pieces.take(pa.array(np.flatnonzero(length == size)))
 
     pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})

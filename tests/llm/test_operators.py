@@ -67,6 +67,14 @@ def test_packing_round_trip(docs, texts, no_docs):
     assert packing.pack(no_docs, packing.default_vocabulary()).count() == 0
 
 
+def test_sequences_are_bucketed_by_length(spark, docs, tmp_path):
+    packed = packing.pack(docs, packing.default_vocabulary(), 64)
+    packing.write_buckets(packed, f"file:{tmp_path}/out")
+    for folder in (tmp_path / "out").glob("bucket=*"):
+        assert {r.length for r in spark.read.parquet(f"file:{folder}").select("length").distinct().collect()} == {int(folder.name.removeprefix("bucket="))}
+    assert spark.read.parquet(f"file:{tmp_path}/out").count() == packed.count()
+
+
 def test_token_counts_are_best_segmentations(docs, texts):
     scores = {"▁": -2.0, "▁a": -1.0, "a": -1.5, "b": -1.5, "ab": -1.8, "aba": -4.0, "▁ab": -3.1}
 
@@ -167,6 +175,17 @@ def test_leaks(spark, docs, no_docs):
     assert decontamination.find_leaks(no_docs, benchmark).count() == decontamination.find_leaks(rows, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("index_bytes", [1_000_000, 60])
+def test_short_items_leak_only_as_a_whole(spark, index_bytes):
+    """Also over several indexes, which must not change the result."""
+    items = [(1, "Who built the old mill?"), (2, "水车什么时候停止转动?春天"), (3, "mill"), (4, "Where do the twelve old rivers meet below the hill?\nNear Karvo mill"), (5, " ?!")]
+    rows = ["and who built the OLD mill, he asked", "the old mill: who built it", "说:水车什么时候停止转动? 春天。", "春天水车停止", "Mill!", "the mill stood", None,
+            "Where do the twelve old rivers meet below the hill? Near Karvo mill"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"), index_bytes)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (2, 2), (4, 3), (7, 4)]
+
+
 def test_index_finds_what_a_full_scan_finds():
     pick = random.Random(3)
     words = [f"w{k}" for k in range(60)]
@@ -206,6 +225,25 @@ def test_page_text_keeps_the_whole_article(around, article):
     assert html_text.main_text("<nav><p>Home</p></nav><footer><p>All rights reserved.</p></footer>") == ""
 
 
+_STORY = "<p>" + "The mill stood by the river, and it turned, slowly, for years. " * 9 + "</p>"
+
+
+@pytest.mark.parametrize("page,kept,lost", [
+    (f"<article><header class='entry-header'><h1>Old mills</h1></header>{_STORY}</article>", ["Old mills"], []),
+    (f"<article><div class='post-header'><h1>Old mills</h1></div>{_STORY}</article>", ["Old mills"], []),
+    (f"<div class='site-header'><p>The daily paper</p></div><div><div class='post-header'><h1>Old mills</h1></div>{_STORY}</div>", ["Old mills"], ["daily"]),
+    (f"<article>{_STORY}<p>Sources:</p><ul><li><a href=a>River board</a></li><li><a href=b>Town records</a></li></ul></article>", ["River board", "Town records"], []),
+    (f"<article>{_STORY}<p class='share-price'>Shares fell to 12.</p><p class='advert'>Buy flour now.</p></article>", ["Shares fell to 12."], ["flour"]),
+    (f"<div><article>{_STORY}</article><article><p>It closed in spring.</p></article></div>", ["It closed in spring."], []),
+    (f"<div><article>{_STORY}</article><article><h3><a href=c>The dam opens</a></h3><p>Water, at last, for all.</p></article></div>", [], ["dam", "Water"]),
+    (f"<div><div>{_STORY}</div><div><p>It closed in spring.</p></div><div><h2>More stories</h2><p>The dam, at last, opens.</p></div></div>", ["It closed in spring."], ["More stories", "dam"]),
+], ids=["header", "named header", "no article element", "sources", "share price", "second part", "teaser", "more stories"])
+def test_page_text_tells_parts_of_the_story_from_others(page, kept, lost):
+    found = html_text.main_text(f"<body><nav><a href=x>Home</a></nav>{page}<footer><p>All rights reserved.</p></footer></body>")
+    assert "it turned, slowly" in found and "rights" not in found
+    assert all(part in found.split("\n") for part in kept) and not any(part in found for part in lost)
+
+
 def test_shards(docs, texts, no_docs):
     rows = sharding.balanced_shards(docs, 4).collect()
     sizes = Counter(row.shard for row in rows)
