@@ -2,7 +2,10 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents. All but the
-last keep the columns of the input.
+last keep the columns of the input. Documents need doc_id, text and lang; an
+n_chars column, if there is one, follows the text. Null and empty texts fail the quality
+rules, repeated rows count as near copies of each other, and no documents give
+no sequences.
 """
 
 from __future__ import annotations
@@ -38,7 +41,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    return redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    hidden = redact(docs)
+    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else hidden
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
