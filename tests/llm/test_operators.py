@@ -14,6 +14,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -292,10 +293,49 @@ def test_language_model(docs, texts, no_docs):
     assert language_model.score(no_docs).count() == 0
 
 
-def test_language_model_probabilities_add_up():
-    context = int.from_bytes(b"abcde", "big")
-    keys = np.array([context << 8 | symbol for symbol in range(256)], np.uint64)
-    counts = np.zeros(256, np.int64)
-    counts[[97, 98, 120]] = 50, 3, 1
-    found = language_model.probabilities(keys, counts, np.full(1 << 16, 1 / 256), language_model.LEVELS, 1)
-    assert found.sum() == pytest.approx(1) and found[97] > found[98] > found[120] > found[0] > 0
+def _plain_tables(customers, base, sweeps):
+    """Mean tables per dish in one restaurant whose customers are removed and seated again one at a time."""
+    pick, d, theta = random.Random(1), language_model.DISCOUNT, language_model.STRENGTH
+    seats, means = [[n] for n in customers], [0.0] * len(customers)
+    for sweep in range(sweeps):
+        for dish, tables in enumerate(seats):
+            for _ in range(sum(tables)):
+                at = pick.choices(range(len(tables)), tables)[0]
+                tables[at] -= 1
+                if not tables[at]:
+                    del tables[at]
+                opening = (theta + d * sum(map(len, seats))) * base[dish]
+                at = pick.choices(range(len(tables) + 1), [*(n - d for n in tables), opening])[0]
+                tables[at : at + 1] = [tables[at] + 1] if at < len(tables) else [1]
+        if sweep >= sweeps // 5:
+            means = [m + len(tables) for m, tables in zip(means, seats)]
+    return [m / (sweeps - sweeps // 5) for m in means]
+
+
+@pytest.mark.parametrize("most,spread", [(100, 0.05), (300, 0.2)])
+def test_seating_matches_a_plain_sampler(most, spread):
+    """Closely for up to 128 customers, which are drawn exactly, and roughly beyond."""
+    customers, base = [1, 2, 5, 12, 30, most], [0.05, 0.1, 0.05, 0.2, 0.3, 0.3]
+    plain = _plain_tables(customers, base, 3000)
+    one = np.zeros(6, np.int64)
+    found = np.mean([language_model.seat(np.array(customers), one, np.arange(6), np.array([1]), np.array(base), np.random.default_rng(k)) for k in range(400)], axis=0)
+    assert found[0] == 1 and np.allclose(found, plain, rtol=spread)
+
+
+def test_spelling_probabilities_add_up():
+    """Over all bytes that may follow, spaces included, in a model of a few words."""
+    words = language_model.split_words(pa.array(["mill mill miller milk Mild"]), fold_case=True)
+    counts = np.zeros(language_model.SPELLING_SLOTS)
+    sequences, contexts, _ = language_model._spelling_slots(words, np.arange(5))
+    np.add.at(counts, np.concatenate([sequences, contexts]).ravel(), 1)
+    score = lambda word: math.exp(language_model.log_spelling(language_model.split_words(pa.array([word])), np.array([0]), counts)[0])
+    assert score("mill") > score("mild") > score("mull") > score("xqzv") > 0
+    ends = [score("mil" + chr(k)) for k in range(33, 127)]
+    assert sum(ends) < score("mi") + 1 and max(ends) == score("mill")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_held_out_documents_are_likelier_than_by_single_words(spark, data_root, folder):
+    found = language_model.document_scores(spark, f"{data_root}/{folder}").where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert found[0] > 0.97 * found[1]
+
