@@ -33,6 +33,7 @@ STRENGTH = 1.0
 FIRST_SWEEPS, KEPT_SWEEPS = 8, 4
 EXACT = 128
 BLOCK_BYTES = 5_000_000
+BUCKET_BYTES = 12_000_000
 FOLDS, HELD_OUT = 7, 2
 FREQUENT = 2000
 SPELLING_SLOTS = 1 << 20
@@ -230,7 +231,7 @@ def _asked(found: Contents, training: np.ndarray, block: int, spelling: np.ndarr
     counts = np.bincount(found.number, weight, len(found.distinct)).astype(np.uint32)
     together = np.bincount(found.pair, weight, len(found.context)).astype(np.uint32)
     before = np.bincount(found.follower[together > 0], minlength=len(found.distinct)).astype(np.uint32)
-    spelled = np.round(-found.spelling(spelling) * 256).astype(np.uint16)
+    spelled = np.round(-found.spelling(spelling) * 256).astype(np.uint32)
     words = sent(found.word_bucket, "bucket", block, values=found.distinct, counts=counts, extra=before, sizes=spelled)
     order, run = found.order, found.run
     low = found.distinct.astype(np.uint32)
@@ -239,7 +240,20 @@ def _asked(found: Contents, training: np.ndarray, block: int, spelling: np.ndarr
     for name in ("extra", "sizes"):
         pairs = pairs.append_column(name, contexts.column(name))
     parts = [(words, _WORDS), (pairs, _PAIRS)]
-    return pa.concat_tables([part.append_column("kind", pa.array(np.full(len(part), kind), pa.int32())).select([c.split()[0] for c in ASKED.split(", ")]) for part, kind in parts])
+    out = pa.concat_tables([part.append_column("kind", pa.array(np.full(len(part), kind), pa.int32())).select([c.split()[0] for c in ASKED.split(", ")]) for part, kind in parts])
+    return _by_byte(out, ("counts", "extra", "sizes"), True)
+
+
+def _by_byte(rows: pa.Table, names: tuple[str, ...], apart: bool) -> pa.Table:
+    """Columns of packed 32-bit numbers with all their first bytes, then all second ones and so on, or back.
+
+    Small numbers then leave long runs of equal bytes, which shuffles compress well.
+    """
+    for name in names:
+        shape = (-1, 4) if apart else (4, -1)
+        moved = [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(shape).T).tobytes() if x else x for x in rows.column(name).to_pylist()]
+        rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array(moved, pa.binary()))
+    return rows
 
 
 def _split(values: np.ndarray, like: pa.ChunkedArray, size: int) -> pa.Array:
@@ -249,7 +263,7 @@ def _split(values: np.ndarray, like: pa.ChunkedArray, size: int) -> pa.Array:
 
 
 def _seated_words(rows: pa.Table, buckets: int, random: np.random.Generator) -> dict:
-    _, values, counts, contexts, spelled = received(rows, "block", values=np.uint64, counts=np.uint32, extra=np.uint32, sizes=np.uint16)
+    _, values, counts, contexts, spelled = received(rows, "block", values=np.uint64, counts=np.uint32, extra=np.uint32, sizes=np.uint32)
     distinct, sample, inverse = np.unique(values, return_index=True, return_inverse=True)
     totals, customers = (np.bincount(inverse, x, len(distinct)).astype(np.int64) for x in (counts, contexts))
     base = np.exp(spelled[sample] / -256.0)
@@ -283,7 +297,7 @@ def score(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     spelling, frequent = learn_spelling(rows)
-    dealt, buckets = into_blocks(rows, BLOCK_BYTES)
+    dealt, buckets = into_blocks(rows, BLOCK_BYTES, BUCKET_BYTES)
     by_block = dealt.withColumn("training", F.coalesce(_training(), F.lit(True))).groupBy("block")
 
     def ask(rows: pa.Table) -> pa.Table:
@@ -295,16 +309,17 @@ def score(docs: DataFrame) -> DataFrame:
         return pa.concat_tables([out, pa.table({"bucket": silent, "block": np.full(len(silent), block), "kind": pa.array([_WORDS] * len(silent), pa.int32()), **dict.fromkeys(("values", "counts", "extra", "sizes"), nothing)})])
 
     def answer(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("block")
+        rows = _by_byte(rows.sort_by("block"), ("counts", "extra", "sizes"), False)
         kind, bucket = rows.column("kind")[0].as_py(), rows.column("bucket")[0].as_py()
         random = np.random.default_rng([kind, bucket])
         found = _seated_words(rows, buckets, random) if kind == _WORDS else _seated_pairs(rows, buckets, frequent, random)
         same = {name: np.full(len(rows), found[name]) for name in ("tokens", "types", "customers", "tables")}
-        return pa.table({"block": rows.column("block"), "bucket": rows.column("bucket"), "kind": rows.column("kind"), "own": found["own"], "extra": found["extra"], **same})
+        out = pa.table({"block": rows.column("block"), "bucket": rows.column("bucket"), "kind": rows.column("kind"), "own": found["own"], "extra": found["extra"], **same})
+        return _by_byte(out, ("own", "extra"), True)
 
     def add_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
         rows = in_order(rows)
-        found = Contents(rows, buckets, frequent)
+        found, answers = Contents(rows, buckets, frequent), _by_byte(answers, ("own", "extra"), False)
         words, pairs = (answers.filter(pc.equal(answers.column("kind"), kind)).sort_by("bucket") for kind in (_WORDS, _PAIRS))
         tokens, types, customers, tables = (pc.sum(words.column(name)).as_py() for name in ("tokens", "types", "customers", "tables"))
         known, own = np.empty(len(found.distinct)), np.empty(len(found.distinct))
