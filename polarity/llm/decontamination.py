@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarity.llm.words import Words, blocks, split_words
+from polarity.llm.words import Words, blocks, split_words, text_buffers
 from polarity.session import table_path
 
 MIN_SCORE = 0.6
@@ -31,6 +31,8 @@ _K1, _B = 1.2, 0.75
 _BLOCK_ITEMS = 16
 _GRAM = 3
 _SPACELESS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+# First bytes of these scripts' characters in UTF-8; accents, Greek, Cyrillic and most punctuation have others.
+_SPACELESS_BYTE = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xF1)])
 
 
 def parts_of(text: str) -> tuple[str, str]:
@@ -56,7 +58,9 @@ def share_in(part: list[int], passage: list[int], spoken: set[int]) -> float:
 
 def words_of(texts: pa.Array) -> Words:
     """The words of each text, and the characters of scripts without spaces; case and punctuation don't count."""
-    return split_words(pc.replace_substring_regex(texts, _SPACELESS, r" \1 "), only_letters=True)
+    if _SPACELESS_BYTE[text_buffers(texts)[0]].any():
+        texts = pc.replace_substring_regex(texts, _SPACELESS, r" \1 ")
+    return split_words(texts, only_letters=True)
 
 
 def hashed(texts: list[str]) -> list[list[int]]:
