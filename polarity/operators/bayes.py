@@ -202,17 +202,17 @@ def log_or_neg_inf(x: Column) -> Column:
 DOC_MARKER = -1
 
 
-def hashed_nb_stats(train: DataFrame, buckets_col: str = "buckets") -> DataFrame:
-    """Sufficient statistics of a hashed Naive Bayes model in one aggregation.
+def hashed_nb_stats(train: DataFrame, buckets_col: str = "buckets", group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Sufficient statistics of a hashed Naive Bayes model, or of one per group, in one aggregation.
 
-    Returns label, bucket, s: the occurrences of every bucket per class, plus
+    Returns ``group_cols``, label, bucket, s: the occurrences of every bucket per class, plus
     one row per class with bucket -1 whose s is the number of documents (each
     document contributes one marker, so documents without buckets count).
     Partial aggregation bounds the shuffle by classes x buckets.
     """
     marked = F.concat(F.array(F.lit(DOC_MARKER)), F.col(buckets_col))
-    return (train.select("label", F.explode_outer(marked).alias("bucket"))
-            .groupBy("label", "bucket").agg(F.count("*").alias("s")))
+    return (train.select(*group_cols, "label", F.explode_outer(marked).alias("bucket"))
+            .groupBy(*group_cols, "label", "bucket").agg(F.count("*").alias("s")))
 
 
 def collect_stats(stats: DataFrame, group_cols: tuple[str, ...] = ()) -> dict:
