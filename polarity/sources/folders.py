@@ -9,31 +9,29 @@ from __future__ import annotations
 
 import re
 
-from pyspark import RDD
-from pyspark.serializers import UTF8Deserializer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_ROOT = "file:/corpora/reviews"
 
 
-def _all_paths(spark: SparkSession, pattern: str) -> DataFrame:
-    """Paths of all files that match ``pattern``, also of empty ones; no file is opened."""
-    context = spark.sparkContext
-    keys = context._jsc.binaryFiles(pattern, context.defaultMinPartitions).keys()
-    return spark.createDataFrame(RDD(keys, context, UTF8Deserializer()).map(lambda path: (path,)), "path string")
+def _all_paths(files: DataFrame) -> DataFrame:
+    """Paths of all files that ``files`` was listed from, also of empty ones; no file is opened."""
+    urls = files.sparkSession.createDataFrame([(url,) for url in files.inputFiles()], "value string")
+    path = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return urls.select(F.regexp_replace(path, "^file:/+", "file:/").alias("path"))
 
 
 def read_folder_files(spark: SparkSession, root: str) -> DataFrame:
     """The files in ``root/pos`` and ``root/neg`` in binaryFile layout.
 
-    Spark's file source skips zero-length files, so these are added from a
-    listing of the folders, with empty content and no modification time.
+    The two folders are listed once, not file by file. Spark's file source
+    skips zero-length files, so these are added from that listing, with empty
+    content and no modification time.
     """
-    pattern = f"{root.rstrip('/')}/{{pos,neg}}/*"
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root.rstrip('/')}/{{pos,neg}}")
              .select("path", F.col("modificationTime").alias("modification_time"), "length", "content"))
-    empty = _all_paths(spark, pattern).join(files.select("path"), "path", "left_anti")
+    empty = _all_paths(files).join(files.select("path"), "path", "left_anti")
     return files.unionByName(empty.select("path", F.lit(None).cast("timestamp").alias("modification_time"),
                                           F.lit(0).cast("bigint").alias("length"), F.lit(b"").alias("content")))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from polarity.sources.folders import read_folder_files, scan_labeled_folders
@@ -31,3 +33,10 @@ def test_empty_files_are_documents(spark, tmp_path, others):
     got = {r["path"].removeprefix(root): (r["label"], r["length"], bytes(r["content"]))
            for r in scan_labeled_folders(read_folder_files(spark, root), root).collect()}
     assert got == {"/pos/none +%41é.txt": (1.0, 0, b""), "/neg/none.txt": (0.0, 0, b""), **{f"/{k}": (1.0, 1, v) for k, v in others.items()}}
+
+
+def test_many_files_are_listed_without_opening_each(spark, tmp_path):
+    root = _write(tmp_path, {f"{'pos' if i % 2 else 'neg'}/{i}.txt": b"x" * (i % 3) for i in range(3000)})
+    start = time.monotonic()
+    assert read_folder_files(spark, root).where("length = 0").count() == 1000
+    assert time.monotonic() - start < 45
