@@ -44,8 +44,8 @@ BANDS = {
     "": Band(0.25, 12.0, 0.8, 4.5),
 }
 LENGTHS = (6, 8, 10, 12, 14, 16)
-SAMPLE = 5_000  #: clean documents that bands are fitted on
-MIN_SAMPLE = 100  #: of one language
+MIN_CLEAN = 100  #: documents of one language that a band is fitted on
+LOWEST_SHARE = 0.002
 ENTROPY_MARGIN = 0.1
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -163,23 +163,30 @@ def keep(docs: DataFrame, vocabulary: str, bands: Mapping[str, Band] = BANDS) ->
 def fitted_bands(docs: DataFrame, labels: DataFrame, vocabulary: str, bands: Mapping[str, Band] = BANDS) -> dict[str, Band]:
     """The bands with each language's minimum entropy set just below that of its clean documents.
 
-    Looks at up to SAMPLE documents whose `quality` in `labels` is 1, chosen by
-    a hash of doc_id. Their entropy is fitted as a curve over the logarithm of
-    their length; the minimum runs below it at the distance of the lowest 0.2%.
-    Languages with fewer than MIN_SAMPLE such documents keep their band.
+    Every document whose `quality` in `labels` is 1 counts. They are counted by
+    length (in 16ths of a doubling) and entropy (in 100ths of a bit), so that
+    few numbers describe any corpus. The entropy is fitted as a curve over the
+    logarithm of the length; the minimum runs below it at the distance of the
+    lowest 0.2%. Languages with fewer than MIN_CLEAN such documents keep their band.
     """
-    chosen = labels.where("quality = 1").select(F.col("doc_id").cast("long")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    clean = docs.join(F.broadcast(chosen), "doc_id", "left_semi")
-    sizes = judge(clean, vocabulary).where("not base_failed").select("doc_id", F.log2(F.col("word_chars") / F.col("chars_per_token")).alias("size"), "token_entropy")
+    clean = labels.where("quality = 1").select(F.col("doc_id").cast("long"))
+    languages = docs.select(F.col("doc_id").cast("long"), F.lower(F.trim("lang")).alias("lang")).where("lang != ''").distinct()
+    # Documents are measured before the join, which then moves numbers and no texts.
+    measured = judge(docs, vocabulary).where("not base_failed").select(
+        "doc_id", (F.round(16 * F.log2(F.col("word_chars") / F.col("chars_per_token"))) / 16).alias("size"), F.round("token_entropy", 2).alias("entropy"))
+    cells = measured.join(clean, "doc_id", "left_semi").join(languages, "doc_id").groupBy("lang", "size", "entropy").count()
     by_language = defaultdict(list)
-    for lang, *point in sorted(sizes.join(clean.select("doc_id", F.lower(F.trim("lang")).alias("lang")), "doc_id").where("lang != ''").select("lang", "size", "token_entropy").collect()):
-        by_language[lang].append(point)
+    for lang, *cell in sorted(cells.collect()):
+        by_language[lang].append(cell)
     fitted = dict(bands)
-    for lang, points in by_language.items():
-        if len(points) >= MIN_SAMPLE:
-            size, entropy = np.array(points).T
-            curve = np.polynomial.Polynomial.fit(size, entropy, 2)
-            below = np.quantile(entropy - curve(size), 0.002) - ENTROPY_MARGIN
+    for lang, found in by_language.items():
+        size, entropy, count = np.array(found, float).T
+        if count.sum() >= MIN_CLEAN:
+            curve = np.polynomial.Polynomial.fit(size, entropy, 2, w=np.sqrt(count))
+            distance = entropy - curve(size)
+            order = np.argsort(distance)
+            lowest = np.searchsorted(np.cumsum(count[order]), LOWEST_SHARE * (count.sum() - 1), "right")
+            below = distance[order[lowest]] - ENTROPY_MARGIN
             fitted[lang] = bands.get(lang, bands[""])._replace(min_entropy=tuple((np.maximum.accumulate(curve(np.minimum(LENGTHS, size.max()))) + below).tolist()))
     return fitted
 

@@ -108,6 +108,15 @@ def test_quality_base_measures(docs, texts, no_docs):
     assert quality.judge(no_docs, vocabulary).count() == 0
 
 
+def test_bands_are_fitted_on_all_clean_documents(spark):
+    pick = random.Random(3)
+    syllables = ["ka", "lo", "mi", "re", "tu", "son", "der", "ing"]
+    rows = [(k, " ".join(pick.choice(syllables) + pick.choice(syllables) for _ in range(60)), "xx" if k < quality.MIN_CLEAN else "en") for k in range(6_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    bands = quality.fitted_bands(docs, docs.select("doc_id", F.lit(1).alias("quality")), packing.default_vocabulary(token_counts.PIECES))
+    assert isinstance(bands["en"].min_entropy, tuple) and isinstance(bands["xx"].min_entropy, tuple)
+
+
 def test_fitted_bands_tell_junk_from_prose(spark, sf001):
     """Most documents labelled as junk go, at any length, and the clean ones stay."""
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
