@@ -15,6 +15,7 @@ from polarity.functions.wordseg import uax29_words, words_with_stops
 
 ABBREVIATION_SHARE = 0.99
 THRESHOLD = 10.0
+COPIES = 32  #: of the abbreviations, each for a part of the texts
 _BREAK = r"""(?U)(?<=[.!?…]["'”’»)\]]{0,2})\s+|(?<!\s)\s*?[\r\n\u2028\u2029]\s*"""
 _STOPPED = r"""(?U)(?<![\p{L}\p{M}\p{Nd}_])([\p{L}\p{Nd}](?:[\p{L}\p{M}\p{Nd}_.'’]*[\p{L}\p{M}\p{Nd}_])?)\.\z"""
 
@@ -39,6 +40,20 @@ def learn_abbreviations(messages: DataFrame, threshold: float = THRESHOLD, text_
             .select("word", "n", "n_stopped", "score", (F.col("score") >= threshold).alias("is_abbreviation")))
 
 
+def _mark_abbreviations(pieces: DataFrame, abbreviations: DataFrame, id_col: str) -> DataFrame:
+    """Add ``_open``: true if the piece (id, pos, piece) ends in an abbreviation, else null.
+
+    Most pieces end in no stopped word and a few abbreviations are frequent, so
+    both are spread: pieces without such a word by their place, and the others
+    over COPIES copies of the abbreviations.
+    """
+    copies = F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("_copy")
+    known = abbreviations.select(F.col("word").alias("_last")).distinct().select("_last", F.lit(True).alias("_open"), copies)
+    last, place = F.nullif(F.lower(F.regexp_extract("piece", _STOPPED, 1)), F.lit("")), F.hash(id_col, "pos")
+    return (pieces.withColumn("_last", last).withColumn("_copy", F.when(F.col("_last").isNull(), place).otherwise(F.pmod(place, F.lit(COPIES))))
+            .join(known, ["_last", "_copy"], "left").drop("_last", "_copy"))
+
+
 def split_sentences(messages: DataFrame, abbreviations: DataFrame, id_col: str = "status_id", text_col: str = "text") -> DataFrame:
     """One row per sentence: id, sentence (from 0) and text, trimmed; single spaces follow abbreviations.
 
@@ -48,8 +63,7 @@ def split_sentences(messages: DataFrame, abbreviations: DataFrame, id_col: str =
     trimmed = F.regexp_replace(text_col, r"(?U)\A\s+", "")
     pieces = (messages.select(id_col, F.posexplode_outer(F.split(trimmed, _BREAK, -1)).alias("pos", "piece"))
               .where(F.col("piece") != ""))
-    known = abbreviations.select(F.col("word").alias("_last"), F.lit(True).alias("_open")).distinct()
-    marked = pieces.withColumn("_last", F.lower(F.regexp_extract("piece", _STOPPED, 1))).join(known, "_last", "left")
+    marked = _mark_abbreviations(pieces, abbreviations, id_col)
     before = Window.partitionBy(id_col).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     numbered = marked.withColumn("sentence", F.coalesce(F.count_if(F.col("_open").isNull()).over(before), F.lit(0)).cast("int"))
     joined = numbered.groupBy(id_col, "sentence").agg(F.sort_array(F.collect_list(F.struct("pos", "piece"))).alias("_p"))

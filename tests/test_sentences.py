@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from polarity.functions.wordseg import stopped_words
 from polarity.operators.lemma_context import lemmatize_in_context
-from polarity.operators.sentences import learn_abbreviations, split_sentences
+from polarity.operators.sentences import _mark_abbreviations, learn_abbreviations, split_sentences
 from polarity.plans import normalize
 
 
@@ -88,3 +88,19 @@ def test_clear_words_keep_their_lemma(spark, sf001):
     changed = both.where("lemma != usual")
     assert both.count() == plain.count() == context.count()
     assert changed.join(dictionary, (F.col("token") == F.col("form")) & (changed["lemma"] == dictionary["lemma"]), "left_anti").count() == 0
+
+
+@pytest.mark.parametrize("ending", ["the end", "and so on etc."])
+def test_equal_endings_are_spread_over_tasks(spark, ending):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        pieces = spark.range(4000).select(F.col("id").alias("status_id"), F.lit(0).alias("pos"), F.lit(ending).alias("piece"))
+        marked = _mark_abbreviations(pieces, spark.createDataFrame([("etc",)], "word string"), "status_id")
+        sizes = [r["count"] for r in marked.groupBy(F.spark_partition_id(), "_open").count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 4000 and max(sizes) < 2000
