@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from polarity.functions.wordseg import stopped_words
-from polarity.operators.lemma_context import lemmatize_in_context
+from polarity.operators.lemma_context import _with_neighbours, lemmatize_in_context
 from polarity.operators.sentences import _mark_abbreviations, learn_abbreviations, split_sentences
 from polarity.plans import normalize
 
@@ -104,3 +104,9 @@ def test_equal_endings_are_spread_over_tasks(spark, ending):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert sum(sizes) == 4000 and max(sizes) < 2000
+
+
+def test_neighbours_are_looked_up_for_wanted_words_only(spark):
+    words = spark.createDataFrame([(1, "A b saw c a d E".split()), (2, ["saw"]), (3, [])], "status_id long, words array<string>")
+    found = _with_neighbours(words, spark.createDataFrame([("saw",), ("E",)], "token string"), "status_id").collect()
+    assert sorted(map(tuple, found)) == [(1, 2, "saw", ["a", "b", "c", "d"]), (1, 6, "E", ["a", "c", "d"]), (2, 0, "saw", [])]
