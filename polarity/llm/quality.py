@@ -185,8 +185,9 @@ def fitted_bands(docs: DataFrame, labels: DataFrame, vocabulary: str, bands: Map
             curve = np.polynomial.Polynomial.fit(size, entropy, 2, w=np.sqrt(count))
             distance = entropy - curve(size)
             order = np.argsort(distance)
-            lowest = np.searchsorted(np.cumsum(count[order]), LOWEST_SHARE * (count.sum() - 1), "right")
-            below = distance[order[lowest]] - ENTROPY_MARGIN
+            rank = LOWEST_SHARE * (count.sum() - 1)
+            lower, upper = distance[order[np.searchsorted(np.cumsum(count[order]), [np.floor(rank), np.ceil(rank)], "right")]]
+            below = lower + rank % 1 * (upper - lower) - ENTROPY_MARGIN
             fitted[lang] = bands.get(lang, bands[""])._replace(min_entropy=tuple((np.maximum.accumulate(curve(np.minimum(LENGTHS, size.max()))) + below).tolist()))
     return fitted
 
