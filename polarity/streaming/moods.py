@@ -80,12 +80,14 @@ def mood_shifts(stream: DataFrame, model: PackedModel, streak: int = STREAK, idl
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(parts)).sort_values(["at", "status_id"])
-        author, shifts = follow(Author(*state.get) if state.exists else None, zip(rows["at"].tolist(), rows["status_id"].tolist(), rows["prediction"].tolist()), streak, idle_us)
+        # Most authors have a few messages and no shift, so plain lists are used and no empty frame is built.
+        messages = sorted(m for part in parts for m in zip(part["at"].tolist(), part["status_id"].tolist(), part["prediction"].tolist()))
+        author, shifts = follow(Author(*state.get) if state.exists else None, messages, streak, idle_us)
         state.update(tuple(author))
         state.setTimeoutTimestamp(max((author.last_at + idle_us) // 1000, state.getCurrentWatermarkMs()) + 1)
-        yield pd.DataFrame({"user_id": [key[0]] * len(shifts), "status_id": [s[1] for s in shifts],
-                            "shifted_at": pd.to_datetime([s[0] for s in shifts], unit="us"), "prediction": [s[2] for s in shifts]})
+        if shifts:
+            yield pd.DataFrame({"user_id": [key[0]] * len(shifts), "status_id": [s[1] for s in shifts],
+                                "shifted_at": pd.to_datetime([s[0] for s in shifts], unit="us"), "prediction": [s[2] for s in shifts]})
 
     messages = stream.where((F.col("lang") == "en") & F.col("text").isNotNull()).withWatermark("ingested_at", WATERMARK)
     scored = score_texts(messages.select("user_id", "status_id", "ingested_at", F.unix_micros("ingested_at").alias("at"), "text"), model)
