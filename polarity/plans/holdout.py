@@ -30,12 +30,15 @@ def leak_free_holdout(spark: SparkSession, data_dir: str, threshold: float = LEA
     """Accuracy without the test rows whose words nearly repeat those of a training row.
 
     A test row is leaked if its set of words reaches ``threshold`` with that of
-    at least one training row, whatever their labels. Writes ``out_dir/holdout``
-    and ``out_dir/leaked`` (file_name, line_no). Returns n_test, n_leaked,
+    at least one training row, whatever their labels. Writes ``out_dir/rows``
+    (every row, parsed once for all later steps), ``out_dir/holdout`` and
+    ``out_dir/leaked`` (file_name, line_no). Returns n_test, n_leaked,
     n_correct and accuracy, both over the rows that are left.
     """
     out = out_dir or new_run_dir(spark, "leak_free_holdout")
-    rows = split_rows(spark, data_dir).withColumn("words", word_set(word_tokens(F.col("text"))))
+    (split_rows(spark, data_dir).select("file_name", "line_no", "label", "text", "is_train", word_set(word_tokens(F.col("text"))).alias("words"))
+     .write.mode("errorifexists").parquet(f"{out}/rows"))
+    rows = spark.read.parquet(f"{out}/rows")
     (_scored_holdout(rows).select("file_name", "line_no", "words", F.coalesce(F.col("prediction") == F.col("label"), F.lit(False)).alias("correct"))
      .write.mode("errorifexists").parquet(f"{out}/holdout"))
     test = spark.read.parquet(f"{out}/holdout")

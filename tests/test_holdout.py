@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from polarity.operators.evaluation import accuracy_bounds, area_under_curve, class_margin
-from polarity.operators.set_similarity import with_similar
+from polarity.operators.set_similarity import CROWD, _rarest_first, _to_compare, with_similar
 from polarity.plans import holdout, holdout_sql, words
 from polarity.plans.bigram import fit_bigram_models
 from tests.compare import assert_same_rows
@@ -69,3 +69,12 @@ def test_no_similar_pair_is_missed(spark, threshold):
     found = sorted(r.id for r in with_similar(rows, spark.createDataFrame([(w,) for w in others], "words array<string>"), threshold).collect())
     alike = lambda a, b: a == b or len({*a} & {*b}) / len({*a} | {*b}) >= threshold
     assert found == [k for k, words_ in enumerate(own) if any(alike(words_, other) for other in others)]
+
+
+def test_sets_that_share_one_word_are_not_all_compared(spark):
+    """Each of 200 words is in about 200 of the 4,000 sets; comparing all that share one takes over 100,000 comparisons."""
+    pick = random.Random(5)
+    rows = [(k, k % 2, sorted(pick.sample([f"w{n}" for n in range(200)], 10))) for k in range(4000)]
+    groups = _to_compare(_rarest_first(spark.createDataFrame(rows, "id long, other int, words array<string>")), 0.8)
+    sizes = groups.groupBy("key").agg(F.count_if(F.col("id") % 2 == 0).alias("a"), F.count_if(F.col("id") % 2 == 1).alias("b")).collect()
+    assert 0 < sum(r.a * r.b for r in sizes) < 50_000 and all(min(r.a, r.b) <= CROWD for r in sizes)
