@@ -47,3 +47,18 @@ def test_forest_beats_majority(spark, sf001):
     train_labels = {r["label"] for r in saved.parsed_rows(spark, sf001).select("label").distinct().collect()}
     assert set(r["prediction"] for r in preds.select("prediction").distinct().collect()) <= train_labels
     assert stats["ok"] >= stats["ones"]
+
+
+def test_forest_parses_each_row_once(spark, monkeypatch):
+    """The messages are made up."""
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def count(text):
+        parsed.add(1)
+        return text
+
+    rows = [("f", k, float(k % 2), f"{'good' if k % 2 else 'bad'} day {k}", k % 5 > 0) for k in range(40)]
+    source = spark.createDataFrame(rows, "file_name string, line_no long, label double, text string, is_train boolean")
+    monkeypatch.setattr(forest, "split_rows", lambda *_: source.withColumn("text", count.asNondeterministic()("text")))
+    assert forest.random_forest_classifier(spark, "").count() == 8 and parsed.value == 40
